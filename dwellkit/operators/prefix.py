@@ -36,3 +36,35 @@ def running_sum(df: DataFrame, value: str, order, bucket: Column, out: str, part
         .withColumn(out, F.col("_offset") + F.col("_local"))
         .drop("_bucket", "_offset", "_local")
     )
+
+
+def counts_up_to(points: DataFrame, time: str, queries: DataFrame, query_time: str, query_id,
+                 inclusive, weight: str | None = None, bucket_micros: int = 3_600_000_000,
+                 out: str = "count") -> DataFrame:
+    """For each query row, the total weight of ``points`` at or before its
+    ``query_time`` (where ``inclusive`` is true) or strictly before it.
+
+    ``inclusive`` is a bool or a boolean Column over the query rows. Points
+    and queries are merged into one timeline ordered by (time, kind) where a
+    strict query sorts before points at the same instant and an inclusive one
+    after them; a two-level running sum then reads each query's count off the
+    timeline. No point is paired with any query, so a busy instant costs
+    nothing extra.
+    """
+    query_id = [query_id] if isinstance(query_id, str) else list(query_id)
+    id_types = {c: queries.schema[c].dataType for c in query_id}
+    incl = inclusive if isinstance(inclusive, Column) else F.lit(bool(inclusive))
+    pts = points.select(
+        F.unix_micros(time).alias("_t"), F.lit(1).alias("_kind"),
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"),
+        F.monotonically_increasing_id().alias("_tie"),
+        *[F.lit(None).cast(id_types[c]).alias(c) for c in query_id],
+    )
+    qs = queries.select(
+        F.unix_micros(query_time).alias("_t"), F.when(incl, 2).otherwise(0).alias("_kind"),
+        F.lit(0).cast("long").alias("_w"), F.lit(0).cast("long").alias("_tie"), *query_id,
+    )
+    line = pts.unionByName(qs)
+    bucket = F.floor(F.col("_t") / F.lit(bucket_micros))
+    summed = running_sum(line, "_w", ["_t", "_kind", "_tie"], bucket, out)
+    return summed.where(F.col("_kind") != 1).select(*query_id, out)
