@@ -23,7 +23,7 @@ SELECT regexp_replace("timestamp", '[0-9]', '9', 'g') AS shape,
        coalesce({event_time_sql('"timestamp"')} IS NOT NULL, false) AS parsed, count(*) AS rows
 FROM flyer_events GROUP BY 1, 2"""
 
-KEY_COLLISION_AUDIT_SQL = "WITH " + KEYED_CTE.format(source="flyer_events") + f""",
+KEY_COLLISION_AUDIT_SQL = "WITH " + KEYED_CTE.format(source="flyer_events", s="") + f""",
 writes AS (SELECT DISTINCT key, seq, event, flyer_id, merchant_id FROM keyed),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS r FROM writes),
 win AS (SELECT key, seq AS winner_seq, event AS winner_event, flyer_id AS wf, merchant_id AS wm
@@ -33,7 +33,7 @@ SELECT w.key, count(*) AS writes, any_value(winner_seq) AS winner_seq, any_value
        bool_or(r > 1 AND (event <> winner_event OR flyer_id <> wf OR merchant_id <> wm)) AS changed
 FROM ranked w JOIN win USING (key) GROUP BY w.key HAVING count(*) > 1"""
 
-MASKED_FLYER_EVENTS_SQL = "WITH " + KEYED_CTE.format(source="flyer_events") + f""",
+MASKED_FLYER_EVENTS_SQL = "WITH " + KEYED_CTE.format(source="flyer_events", s="") + f""",
 writes AS (SELECT DISTINCT key, seq, event, flyer_id FROM keyed),
 win AS (SELECT key, seq AS winner_seq, event AS winner_event FROM writes
         QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)

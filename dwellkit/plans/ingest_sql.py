@@ -1,6 +1,6 @@
 """DuckDB statements of the payload ingest jobs in dwellkit.plans.ingest."""
 
-from dwellkit.plans.sql_common import FLYER_CTE, KEYED_CTE, PAIRS_CTE, report_select
+from dwellkit.plans.sql_common import KEYED_CTE, PAIRS_CTE, flyer_cte, report_select
 
 # First copy of each payload id, its copies, and whether its body is readable.
 _PAYLOADS_CTE = """firsts AS (
@@ -47,7 +47,7 @@ SELECT payload_id, pos, received_at, seq, user_id || '_' || "timestamp" AS key,
 FROM ingested"""
 
 _MERGED_CTE = _INGESTED_CTE + """,
-""" + KEYED_CTE.format(source="flyer_events") + """,
+""" + KEYED_CTE.format(source="flyer_events", s="") + """,
 writes AS (
   SELECT 0 AS src, seq, key, 'log' AS source, payload_id, "timestamp", user_id, event, flyer_id, merchant_id
   FROM keyed
@@ -62,5 +62,6 @@ UPSERT_PAYLOADS_INTO_STORE_SQL = _MERGED_CTE + """
 SELECT key, source, payload_id, "timestamp", user_id, event, flyer_id, merchant_id FROM merged"""
 
 PAYLOADS_TO_REPORT_SQL = (
-    _MERGED_CTE + ",\nstore AS (SELECT * FROM merged),\n" + FLYER_CTE + ",\n" + PAIRS_CTE + "\n" + report_select()
+    _MERGED_CTE + ",\nstore AS (SELECT * FROM merged),\n" + flyer_cte() + ",\n"
+    + PAIRS_CTE.format(s="") + "\n" + report_select()
 )

@@ -35,7 +35,7 @@ def hours_sql(total: str, n: str) -> str:
 
 
 # Log rows with NULL texts filled and the store key; all writes.
-KEYED_CTE = """keyed AS (
+KEYED_CTE = """keyed{s} AS (
   SELECT seq, payload_id, ingested_at,
          coalesce("timestamp", 'null') AS "timestamp", coalesce(user_id, 'null') AS user_id,
          coalesce(event, 'null') AS event, coalesce(flyer_id, 'null') AS flyer_id,
@@ -44,37 +44,43 @@ KEYED_CTE = """keyed AS (
   FROM {source})"""
 
 # The current store: latest write per key.
-STORE_CTE = """store AS (
-  SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)"""
+STORE_CTE = """store{s} AS (
+  SELECT * FROM keyed{s} QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)"""
 
 # Resolved flyer events with parsed time and epoch seconds.
-FLYER_CTE = (
-    "flyer AS (\n  SELECT key, user_id, flyer_id, event, merchant_id, et AS event_time, "
-    "CAST(epoch(et) AS BIGINT) AS t\n  FROM (SELECT *, "
-    + event_time_sql('"timestamp"')
-    + " AS et FROM store) WHERE event IN ('flyer_open', 'flyer_close'))"
-)
+def flyer_cte(suffix: str = "") -> str:
+    return (
+        f"flyer{suffix} AS (\n  SELECT key, user_id, flyer_id, event, merchant_id, et AS event_time, "
+        "CAST(epoch(et) AS BIGINT) AS t\n  FROM (SELECT *, "
+        + event_time_sql('"timestamp"')
+        + f" AS et FROM store{suffix}) WHERE event IN ('flyer_open', 'flyer_close'))"
+    )
+
 
 # Neighbouring pairs per (user, flyer) by time (NULL first), ties by key.
-PAIRS_CTE = """ordered AS (
+PAIRS_CTE = """ordered{s} AS (
   SELECT *, lead(key) OVER w AS end_key, lead(event_time) OVER w AS end_time, lead(t) OVER w AS end_t
-  FROM flyer WINDOW w AS (PARTITION BY user_id, flyer_id ORDER BY t ASC NULLS FIRST, key ASC)),
-pairs AS (
+  FROM flyer{s} WINDOW w AS (PARTITION BY user_id, flyer_id ORDER BY t ASC NULLS FIRST, key ASC)),
+pairs{s} AS (
   SELECT key AS start_key, end_key, user_id, flyer_id, merchant_id, event_time AS start_time, end_time,
          end_t - t AS duration
-  FROM ordered WHERE end_key IS NOT NULL)"""
+  FROM ordered{s} WHERE end_key IS NOT NULL)"""
 
 
-def store_ctes(source: str = "flyer_events") -> str:
-    return "WITH " + KEYED_CTE.format(source=source) + ",\n" + STORE_CTE
+def store_ctes(source: str = "flyer_events", suffix: str = "", with_: bool = True) -> str:
+    """CTEs ``keyed`` and ``store`` over ``source``; names carry ``suffix``."""
+    head = "WITH " if with_ else ""
+    return head + KEYED_CTE.format(source=source, s=suffix) + ",\n" + STORE_CTE.format(s=suffix)
 
 
-def flyer_ctes(source: str = "flyer_events") -> str:
-    return store_ctes(source) + ",\n" + FLYER_CTE
+def flyer_ctes(source: str = "flyer_events", suffix: str = "", with_: bool = True) -> str:
+    """``store_ctes`` plus ``flyer``: resolved flyer events with parsed time."""
+    return store_ctes(source, suffix, with_) + ",\n" + flyer_cte(suffix)
 
 
-def pair_ctes(source: str = "flyer_events") -> str:
-    return flyer_ctes(source) + ",\n" + PAIRS_CTE
+def pair_ctes(source: str = "flyer_events", suffix: str = "", with_: bool = True) -> str:
+    """``flyer_ctes`` plus ``pairs``: neighbouring pairs with durations."""
+    return flyer_ctes(source, suffix, with_) + ",\n" + PAIRS_CTE.format(s=suffix)
 
 
 def report_select(pairs: str = "pairs") -> str:
