@@ -15,6 +15,13 @@ from dwellkit.sources.versioned import new_run_dir
 # HLL sketch size (log2 of buckets): 2^14 buckets keep the relative standard
 # error near 0.8%, and small sets stay exact in the sketch's list mode.
 HLL_LG_K = 14
+
+
+def _sketch_input(user_id: str):
+    """The sketch skips empty strings, so every user id gets a one-character prefix."""
+    return F.concat(F.lit("u"), F.col(user_id))
+
+
 # Rank accuracy of percentile_approx: error at most 1/10000 of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -42,7 +49,7 @@ def approx_users_per_flyer(spark: SparkSession, base_dir: str) -> DataFrame:
     store = flyer_store(current_store(read_table(spark, base_dir, "flyer_events").select(
         "seq", "timestamp", "user_id", "event", "flyer_id")))
     return store.groupBy("flyer_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input("user_id"), HLL_LG_K)).alias("users")
     )
 
 
@@ -51,7 +58,7 @@ def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     store = with_event_time(current_store(read_table(spark, base_dir, "flyer_events").select(
         "seq", "timestamp", "user_id")))
     return store.where(F.col("event_time").isNotNull()).groupBy(utc_date("event_time").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input("user_id"), HLL_LG_K)).alias("users")
     )
 
 
