@@ -13,29 +13,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(df: DataFrame, value: str, order, bucket: Column, out: str, partition=(),
+def running_sum(df: DataFrame, value, order, bucket: Column, out, partition=(),
                 inclusive: bool = True) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows ordered before (and, if
     ``inclusive``, at) each row, within ``partition``.
 
-    ``bucket`` must be non-decreasing along ``order`` within a partition;
-    ``order`` must be a total order within a partition.
+    ``value`` and ``out`` may be lists of equal length to sum several
+    columns in one pass. ``bucket`` must be non-decreasing along ``order``
+    within a partition; ``order`` must be a total order within a partition.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     partition = list(partition)
     b = df.withColumn("_bucket", bucket)
-    totals = b.groupBy(*partition, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    totals = b.groupBy(*partition, "_bucket").agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
     earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *partition, "_bucket", F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_offset")
+        *partition, "_bucket",
+        *[F.coalesce(F.sum(f"_total{i}").over(earlier), F.lit(0)).alias(f"_offset{i}") for i in range(len(values))],
     )
     upper = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    local = b.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    return (
-        local.join(offsets, [*partition, "_bucket"])
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_bucket", "_offset", "_local")
+    local = b.withColumns(
+        {f"_local{i}": F.coalesce(F.sum(v).over(within), F.lit(0)) for i, v in enumerate(values)}
     )
+    joined = local.join(offsets, [*partition, "_bucket"])
+    return joined.withColumns(
+        {o: F.col(f"_offset{i}") + F.col(f"_local{i}") for i, o in enumerate(outs)}
+    ).drop("_bucket", *[f"_{k}{i}" for k in ("offset", "local") for i in range(len(values))])
 
 
 def counts_up_to(points: DataFrame, time: str, queries: DataFrame, query_time: str, query_id,

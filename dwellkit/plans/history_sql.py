@@ -1,6 +1,6 @@
 """DuckDB statements of the history jobs in dwellkit.plans.history."""
 
-from dwellkit.plans.sql_common import pair_ctes, report_select
+from dwellkit.plans.sql_common import event_time_sql, hours_sql, pair_ctes, report_select
 
 # The default cutoff: half of the largest seq, as dwellkit.plans.history uses.
 _CUTOFF = "(SELECT max(seq) // 2 FROM flyer_events)"
@@ -19,3 +19,63 @@ FROM old o FULL OUTER JOIN new n USING (user_id)
 WHERE o.user_id IS NULL OR n.user_id IS NULL
    OR o.avg_time_on_flyer_per_user_hours IS DISTINCT FROM n.avg_time_on_flyer_per_user_hours"""
 )
+
+# The report at the end of every store day, rebuilt from scratch per day.
+DAILY_REPORT_SNAPSHOTS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(
+    (SELECT min(CAST(timezone('UTC', ingested_at) AS DATE)) FROM flyer_events),
+    (SELECT max(CAST(timezone('UTC', ingested_at) AS DATE)) FROM flyer_events) + INTERVAL 1 DAY,
+    INTERVAL 1 DAY) r(d)),
+keyed AS (
+  SELECT d.day, f.seq, coalesce(f."timestamp", 'null') AS "timestamp", coalesce(f.user_id, 'null') AS user_id,
+         coalesce(f.event, 'null') AS event, coalesce(f.flyer_id, 'null') AS flyer_id,
+         coalesce(f.user_id, 'null') || '_' || coalesce(f."timestamp", 'null') AS key
+  FROM days d JOIN flyer_events f ON f.ingested_at < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMPTZ)),
+store AS (SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY day, key ORDER BY seq DESC) = 1),
+flyer AS (
+  SELECT day, key, user_id, flyer_id, CAST(epoch(""" + event_time_sql('"timestamp"') + """) AS BIGINT) AS t
+  FROM store WHERE event IN ('flyer_open', 'flyer_close')),
+pairs AS (
+  SELECT day, user_id, lead(t) OVER (PARTITION BY day, user_id, flyer_id ORDER BY t NULLS FIRST, key) - t AS d,
+         lead(key) OVER (PARTITION BY day, user_id, flyer_id ORDER BY t NULLS FIRST, key) AS nk
+  FROM flyer)
+SELECT day, user_id, """ + hours_sql("CAST(sum(d) AS BIGINT)", "count(d)") + """ AS avg_time_on_flyer_per_user_hours
+FROM pairs WHERE nk IS NOT NULL GROUP BY day, user_id"""
+
+# Per user and batch touching the user: the user's report row after that batch,
+# rebuilt from the user's rows of all batches up to it, against the previous one.
+REPORT_CHANGELOG_BY_BATCH_SQL = """
+WITH batches AS (SELECT payload_id, min(seq) AS c FROM flyer_events GROUP BY payload_id),
+r AS (
+  SELECT b.c, f.seq, coalesce(f."timestamp", 'null') AS "timestamp", coalesce(f.user_id, 'null') AS user_id,
+         coalesce(f.event, 'null') AS event, coalesce(f.flyer_id, 'null') AS flyer_id
+  FROM flyer_events f JOIN batches b USING (payload_id)),
+touch AS (SELECT DISTINCT user_id, c FROM r),
+snap AS (
+  SELECT t.c AS at_c, r.*, r.user_id || '_' || r."timestamp" AS key
+  FROM touch t JOIN r ON r.user_id = t.user_id AND r.c <= t.c),
+store AS (SELECT * FROM snap QUALIFY row_number() OVER (PARTITION BY user_id, at_c, key ORDER BY seq DESC) = 1),
+flyer AS (
+  SELECT at_c, user_id, flyer_id, key, CAST(epoch(""" + event_time_sql('"timestamp"') + """) AS BIGINT) AS t
+  FROM store WHERE event IN ('flyer_open', 'flyer_close')),
+pairs AS (
+  SELECT at_c, user_id,
+         lead(t) OVER (PARTITION BY at_c, user_id, flyer_id ORDER BY t NULLS FIRST, key) - t AS d,
+         lead(key) OVER (PARTITION BY at_c, user_id, flyer_id ORDER BY t NULLS FIRST, key) AS nk
+  FROM flyer),
+vals AS (
+  SELECT at_c, user_id, """ + hours_sql("CAST(sum(d) AS BIGINT)", "count(d)") + """ AS hours
+  FROM pairs WHERE nk IS NOT NULL GROUP BY at_c, user_id),
+states AS (
+  SELECT t.user_id, t.c, v.user_id IS NOT NULL AS present, v.hours
+  FROM touch t LEFT JOIN vals v ON v.user_id = t.user_id AND v.at_c = t.c),
+diffs AS (
+  SELECT *, coalesce(lag(present) OVER w, false) AS was, lag(hours) OVER w AS was_hours
+  FROM states WINDOW w AS (PARTITION BY user_id ORDER BY c))
+SELECT b.payload_id, user_id,
+       CASE WHEN was AND NOT present THEN 'removed' WHEN present AND NOT was THEN 'added' ELSE 'changed' END
+         AS change,
+       hours
+FROM diffs JOIN batches b USING (c)
+WHERE was <> present OR (was AND present AND hours IS DISTINCT FROM was_hours)"""
