@@ -33,33 +33,50 @@ ZONE_OFFSETS = {
     "PDT": "-07:00",
 }
 
-# Date and time part of an event-time text, before its zone.
-_LOCAL_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_OFFSET_SHAPE = r"^[+-][0-9]{2}:[0-9]{2}\z"
-_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# Every digit of a text mapped to 0, so a shape check is one translate and one compare.
+_DIGITS, _ZEROS = "0123456789", "0000000000"
+_LOCAL_SHAPE = "0000-00-00T00:00:00"
+_OFFSET_SHAPES = ["+00:00", "-00:00"]
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
+
+
 def zone_offset(zone: Column) -> Column:
     """The ``+HH:MM`` offset a zone suffix denotes, or NULL if unknown."""
-    expr = F.when(zone.rlike(_OFFSET_SHAPE), zone)
-    for name, offset in ZONE_OFFSETS.items():
-        expr = expr.when(zone == F.lit(name), F.lit(offset))
-    return expr
+    names = F.create_map(*[F.lit(x) for kv in ZONE_OFFSETS.items() for x in kv])
+    numeric = F.when(F.translate(zone, _DIGITS, _ZEROS).isin(*_OFFSET_SHAPES), zone)
+    return F.coalesce(F.try_element_at(names, zone), numeric)
 
 
 def event_time(text) -> Column:
-    """Parse event-time text into a TIMESTAMP instant; NULL when unreadable."""
+    """Parse event-time text into a TIMESTAMP instant; NULL when unreadable.
+
+    The shape is checked by mapping digits to 0; the local date and time are
+    built with ``try_make_timestamp`` in UTC (NULL for impossible dates) and
+    the zone's offset is subtracted. No pattern parser runs per row.
+    """
     text = _col(text)
-    local = F.substring(text, 1, 19)
     offset = zone_offset(F.substring(text, 20, 1 << 16))
-    return F.when(
-        text.rlike(_LOCAL_SHAPE) & offset.isNotNull(),
-        F.try_to_timestamp(F.concat(local, offset), F.lit(_ZONED_PATTERN)),
+    local = F.try_make_timestamp(
+        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2),
+        _int(text, 18, 2), F.lit("UTC"),
+    )
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hh, mm = _int(offset, 2, 2), _int(offset, 5, 2)
+    shift = sign * (hh * 3600 + mm * 60)
+    valid = (
+        (F.translate(F.substring(text, 1, 19), _DIGITS, _ZEROS) == _LOCAL_SHAPE)
+        & (_int(text, 18, 2) < 60)
+        & (hh <= 18)
+        & (mm < 60)
     )
+    return F.when(valid, F.timestamp_seconds(F.unix_seconds(local) - shift))
 
 
 def epoch_seconds(ts) -> Column:

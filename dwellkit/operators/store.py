@@ -6,7 +6,7 @@ text ``null``. The write with the highest ``seq`` wins, so replays and any
 arrival order give the same store. Rows repeated exactly (same ``seq``) count
 once.
 
-Resolution is one hash aggregation on the key: ``max(struct(seq, ...))``
+Resolution is one aggregation on the key: ``max_by(struct(...), seq)``
 keeps the winning row. Its partial aggregation collapses repeated rows before
 the shuffle, and because the key holds the event time, even a user with a
 third of all rows spreads over many keys and tasks.
@@ -44,8 +44,9 @@ def latest_per_key(df: DataFrame, key: str = "key", order: str = "seq", carry=No
     because equal ``seq`` means an exactly repeated row.
     """
     carry = [c for c in (carry or df.columns) if c not in (key, order)]
-    win = F.max(F.struct(F.col(order), *[F.col(c) for c in carry])).alias("w")
-    return df.groupBy(key).agg(win).select(key, *[F.col(f"w.{c}").alias(c) for c in [order, *carry]])
+    win = F.max_by(F.struct(*[F.col(c) for c in carry]), order).alias("w")
+    out = df.groupBy(key).agg(win, F.max(order).alias(order))
+    return out.select(key, order, *[F.col(f"w.{c}").alias(c) for c in carry])
 
 
 def current_store(log: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ JOB_CONF = {
     # Dates and tick boundaries are UTC; pin the session zone for display too.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
