@@ -25,7 +25,9 @@ def running_sum(df: DataFrame, value, order, bucket: Column, out, partition=(),
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     partition = list(partition)
-    b = df.withColumn("_bucket", bucket)
+    # One shuffle on (partition, bucket) feeds both the bucket totals and the
+    # in-bucket pass; Spark reuses it, so the input is computed once.
+    b = df.withColumn("_bucket", bucket).repartition(*partition, "_bucket")
     totals = b.groupBy(*partition, "_bucket").agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
     earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
