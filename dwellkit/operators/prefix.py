@@ -22,29 +22,60 @@ def running_sum(df: DataFrame, value, order, bucket: Column, out, partition=(),
     columns in one pass. ``bucket`` must be non-decreasing along ``order``
     within a partition; ``order`` must be a total order within a partition.
     """
+    return _running(df, value, order, bucket, out, partition, inclusive, "sum")
+
+
+def running_max(df: DataFrame, value, order, bucket: Column, out, partition=(),
+                inclusive: bool = True) -> DataFrame:
+    """Like ``running_sum`` with ``max``: NULL where no earlier row exists."""
+    return _running(df, value, order, bucket, out, partition, inclusive, "max")
+
+
+def _running(df, value, order, bucket, out, partition, inclusive, how):
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     partition = list(partition)
+    agg = F.sum if how == "sum" else F.max
     # One shuffle on (partition, bucket) feeds both the bucket totals and the
     # in-bucket pass; Spark reuses it, so the input is computed once.
     b = df.withColumn("_bucket", bucket).repartition(*partition, "_bucket")
-    totals = b.groupBy(*partition, "_bucket").agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
+    totals = b.groupBy(*partition, "_bucket").agg(*[agg(v).alias(f"_total{i}") for i, v in enumerate(values)])
     earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    zero = (lambda c: F.coalesce(c, F.lit(0))) if how == "sum" else (lambda c: c)
     offsets = totals.select(
         *partition, "_bucket",
-        *[F.coalesce(F.sum(f"_total{i}").over(earlier), F.lit(0)).alias(f"_offset{i}") for i in range(len(values))],
+        *[zero(agg(f"_total{i}").over(earlier)).alias(f"_offset{i}") for i in range(len(values))],
     )
     upper = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    local = b.withColumns(
-        {f"_local{i}": F.coalesce(F.sum(v).over(within), F.lit(0)) for i, v in enumerate(values)}
-    )
+    local = b.withColumns({f"_local{i}": zero(agg(v).over(within)) for i, v in enumerate(values)})
     joined = local.join(offsets, [*partition, "_bucket"])
+    combine = (lambda a, c: a + c) if how == "sum" else (lambda a, c: F.greatest(a, c))
     return joined.withColumns(
-        {o: F.col(f"_offset{i}") + F.col(f"_local{i}") for i, o in enumerate(outs)}
+        {o: combine(F.col(f"_offset{i}"), F.col(f"_local{i}")) for i, o in enumerate(outs)}
     ).drop("_bucket", *[f"_{k}{i}" for k in ("offset", "local") for i in range(len(values))])
 
 
+def next_value(df: DataFrame, order: str, bucket: Column, out: str, partition=()) -> DataFrame:
+    """Add ``out``: the next row's ``order`` value within ``partition`` (NULL for the last).
+
+    Rows are numbered inside buckets along ``order``; the last row of a
+    bucket takes the first value of the next non-empty bucket from a small
+    per-bucket summary, so no task holds a whole partition.
+    """
+    partition = list(partition)
+    b = df.withColumn("_bucket", bucket).repartition(*partition, "_bucket")
+    within = Window.partitionBy(*partition, "_bucket").orderBy(order)
+    local = b.withColumn("_next", F.lead(order).over(within))
+    firsts = b.groupBy(*partition, "_bucket").agg(F.min(order).alias("_first"))
+    following = firsts.select(
+        *partition, "_bucket",
+        F.lead("_first").over(Window.partitionBy(*partition).orderBy("_bucket")).alias("_following"),
+    )
+    joined = local.join(following, [*partition, "_bucket"])
+    return joined.withColumn(out, F.coalesce("_next", "_following")).drop("_bucket", "_next", "_following")
+
+
 def counts_up_to(points: DataFrame, time: str, queries: DataFrame, query_time: str, query_id,
                  inclusive, weight: str | None = None, bucket_micros: int = 3_600_000_000,
                  out: str = "count") -> DataFrame:

@@ -7,7 +7,7 @@ which user ids are malformed or only differ by case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.functions import (
@@ -87,18 +87,21 @@ def key_collision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def masked_flyer_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flyer events hidden because a later write of another kind took their key."""
-    writes = keyed_writes(_log(spark, base_dir)).groupBy("key", "seq").agg(
+    """Flyer events hidden because a later write of another kind took their key.
+
+    The winner of each key comes from a partially-combined aggregation and
+    is joined back to the key's flyer writes; adaptive execution splits a
+    key with very many writes across tasks on the join.
+    """
+    keyed = keyed_writes(_log(spark, base_dir))
+    winners = keyed.groupBy("key").agg(
+        F.max("seq").alias("winner_seq"), F.max_by("event", "seq").alias("winner_event")
+    ).where(~is_flyer_event("winner_event"))
+    flyer_writes = keyed.where(is_flyer_event("event")).groupBy("key", "seq").agg(
         F.first("event").alias("event"), F.first("flyer_id").alias("flyer_id")
     )
-    w = Window.partitionBy("key")
-    winner = F.max(F.struct("seq", "event")).over(w)
-    ranked = writes.withColumn("_win", winner)
-    return ranked.where(
-        is_flyer_event("event") & (F.col("seq") != F.col("_win.seq")) & ~is_flyer_event("_win.event")
-    ).select(
-        "seq", "key", "event", "flyer_id",
-        F.col("_win.seq").alias("winner_seq"), F.col("_win.event").alias("winner_event"),
+    return flyer_writes.join(winners, "key").where(F.col("seq") != F.col("winner_seq")).select(
+        "seq", "key", "event", "flyer_id", "winner_seq", "winner_event"
     )
 
 
