@@ -107,4 +107,21 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._version_path(version))
 
 
-__all__ = ["VersionedTable", "list_dirs", "new_run_dir", "path_exists", "work_root"]
+class UnknownSelector(ValueError):
+    """A report read whose filter does not start with a known selector."""
+
+
+def select_versioned(table: "VersionedTable", filter_values) -> DataFrame:
+    """Read the latest complete version through a filter list.
+
+    Only the first value is examined and only ``all`` is known; any other
+    value (or an empty filter) raises ``UnknownSelector``.
+    """
+    selector = filter_values[0] if filter_values else None
+    if selector != "all":
+        raise UnknownSelector(f"unknown report selector: {selector!r}")
+    return table.read()
+
+
+__all__ = ["UnknownSelector", "VersionedTable", "list_dirs", "new_run_dir", "path_exists", "select_versioned",
+           "work_root"]

@@ -48,3 +48,32 @@ def test_pairs_and_totals_agree_with_report(spark):
     assert by_user == totals
     ranks = rank_events(events, bucket_seconds=600).where("user_id = 'gap'").orderBy("row_number").collect()
     assert [r.row_number for r in ranks] == [1, 2, 3, 4]
+
+
+def test_report_versions_and_selector(spark):
+    import tempfile
+
+    import pytest
+
+    from dwellkit.schemas import REPORT
+    from dwellkit.sources.versioned import UnknownSelector, VersionedTable, select_versioned
+
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="report-versions-"), REPORT)
+    assert table.read().count() == 0
+    v0 = table.publish(flyer_report(log_frame(spark, GOLDEN_ROWS[:36])))
+    v1 = table.publish(flyer_report(log_frame(spark, GOLDEN_ROWS)))
+    assert (v0, v1) == (0, 1)
+    assert report_dict(select_versioned(table, ["all", "ignored"])) == GOLDEN_REPORT
+    assert report_dict(table.read(v0))["late"] == 2.0
+    for bad in (["ALL"], [" all"], [], [None]):
+        with pytest.raises(UnknownSelector):
+            select_versioned(table, bad)
+
+
+def test_conform_events(spark):
+    from dwellkit.sources.payloads import conform_events
+
+    df = spark.createDataFrame([(1, "u", "x")], "flyer_id int, user_id string, extra string")
+    out = conform_events(df)
+    assert out.columns == ["timestamp", "user_id", "event", "flyer_id", "merchant_id"]
+    assert tuple(out.first()) == (None, "u", None, "1", None)
