@@ -65,3 +65,8 @@ PAYLOADS_TO_REPORT_SQL = (
     _MERGED_CTE + ",\nstore AS (SELECT * FROM merged),\n" + flyer_cte() + ",\n"
     + PAIRS_CTE.format(s="") + "\n" + report_select()
 )
+
+PAYLOAD_REJECTS_BY_DAY_SQL = "WITH " + _PAYLOADS_CTE + """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, reason, count(*) AS payloads,
+       CAST(sum(copies) AS BIGINT) AS copies, max(CAST(length(body) AS INTEGER)) AS max_body_chars
+FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2"""

@@ -132,3 +132,23 @@ def user_dwell_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users per whole hour of their rounded report value; NULL values form their own bucket."""
     report = flyer_report(read_table(spark, base_dir, "flyer_events"))
     return report.groupBy(F.floor(REPORT_VALUE).cast("long").alias("bucket")).agg(F.count(F.lit(1)).alias("users"))
+
+
+def pair_kind_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs by the event kinds at their two ends, with their share of dwell time.
+
+    The report pairs neighbours whatever their kinds, so idle close-to-open
+    gaps count as dwell time; this profile shows how much each kind of pair
+    contributes.
+    """
+    events = timed_flyer_events(read_table(spark, base_dir, "flyer_events"), columns=("event",))
+    pairs = neighbour_pairs(events, carry=("event",), end_carry=("event",))
+    out = pairs.groupBy(F.col("event").alias("start_event"), "end_event").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count("duration").alias("timed_pairs"),
+        F.sum("duration").alias("_total"),
+    )
+    return out.select(
+        "start_event", "end_event", "pairs", "timed_pairs",
+        hours_half_up("_total", F.lit(1)).alias("total_hours"),
+        hours_half_up("_total", "timed_pairs").alias("mean_hours"),
+    )

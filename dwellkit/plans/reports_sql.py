@@ -67,3 +67,12 @@ USER_DWELL_HISTOGRAM_SQL = pair_ctes() + """,
 report AS (""" + report_select() + """)
 SELECT CAST(floor(avg_time_on_flyer_per_user_hours) AS BIGINT) AS bucket, count(*) AS users
 FROM report GROUP BY 1"""
+
+PAIR_KIND_PROFILE_SQL = flyer_ctes() + f""",
+o AS (SELECT event AS start_event, lead(event) OVER w AS end_event, lead(key) OVER w AS nk,
+             lead(t) OVER w - t AS duration
+      FROM flyer WINDOW w AS (PARTITION BY user_id, flyer_id ORDER BY t NULLS FIRST, key))
+SELECT start_event, end_event, count(*) AS pairs, count(duration) AS timed_pairs,
+       {hours_sql('CAST(sum(duration) AS BIGINT)', '1')} AS total_hours,
+       {hours_sql('CAST(sum(duration) AS BIGINT)', 'count(duration)')} AS mean_hours
+FROM o WHERE nk IS NOT NULL GROUP BY 1, 2"""
