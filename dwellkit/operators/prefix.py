@@ -31,11 +31,23 @@ def running_max(df: DataFrame, value, order, bucket: Column, out, partition=(),
     return _running(df, value, order, bucket, out, partition, inclusive, "max")
 
 
+def running_aggregates(df: DataFrame, specs: dict, order, bucket: Column, partition=(),
+                       inclusive: bool = True) -> DataFrame:
+    """Several running aggregates in one pass: ``specs`` maps out -> (how, value)
+    with ``how`` in sum, min, max. Same contract as ``running_sum``."""
+    out = df
+    for how in ("sum", "min", "max"):
+        chosen = {o: v for o, (h, v) in specs.items() if h == how}
+        if chosen:
+            out = _running(out, list(chosen.values()), order, bucket, list(chosen), partition, inclusive, how)
+    return out
+
+
 def _running(df, value, order, bucket, out, partition, inclusive, how):
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     partition = list(partition)
-    agg = F.sum if how == "sum" else F.max
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     # One shuffle on (partition, bucket) feeds both the bucket totals and the
     # in-bucket pass; Spark reuses it, so the input is computed once.
     b = df.withColumn("_bucket", bucket).repartition(*partition, "_bucket")
@@ -50,12 +62,37 @@ def _running(df, value, order, bucket, out, partition, inclusive, how):
     within = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = b.withColumns({f"_local{i}": zero(agg(v).over(within)) for i, v in enumerate(values)})
     joined = local.join(offsets, [*partition, "_bucket"])
-    combine = (lambda a, c: a + c) if how == "sum" else (lambda a, c: F.greatest(a, c))
+    combine = {"sum": lambda a, c: a + c, "max": F.greatest, "min": F.least}[how]
     return joined.withColumns(
         {o: combine(F.col(f"_offset{i}"), F.col(f"_local{i}")) for i, o in enumerate(outs)}
     ).drop("_bucket", *[f"_{k}{i}" for k in ("offset", "local") for i in range(len(values))])
 
 
+def previous_values(df: DataFrame, order: str, bucket: Column, columns, partition=(), prefix: str = "prev_"
+                    ) -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: that column on the previous row along
+    ``order`` within ``partition`` (NULL for the first row).
+
+    The first row of each bucket takes the last row of the previous non-empty
+    bucket from a small per-bucket summary, so no task holds a whole partition.
+    """
+    partition, columns = list(partition), list(columns)
+    b = df.withColumn("_bucket", bucket).repartition(*partition, "_bucket")
+    within = Window.partitionBy(*partition, "_bucket").orderBy(order)
+    local = b.withColumns({f"_lag_{c}": F.lag(c).over(within) for c in columns}).withColumn(
+        "_is_first", F.row_number().over(within) == 1)
+    lasts = b.groupBy(*partition, "_bucket").agg(F.max_by(F.struct(*columns), order).alias("_last"))
+    preceding = lasts.select(
+        *partition, "_bucket",
+        F.lag("_last").over(Window.partitionBy(*partition).orderBy("_bucket")).alias("_preceding"),
+    )
+    joined = local.join(preceding, [*partition, "_bucket"])
+    return joined.withColumns(
+        {f"{prefix}{c}": F.when(F.col("_is_first"), F.col(f"_preceding.{c}")).otherwise(F.col(f"_lag_{c}"))
+         for c in columns}
+    ).drop("_bucket", "_is_first", "_preceding", *[f"_lag_{c}" for c in columns])
+
+
 def next_value(df: DataFrame, order: str, bucket: Column, out: str, partition=()) -> DataFrame:
     """Add ``out``: the next row's ``order`` value within ``partition`` (NULL for the last).
 

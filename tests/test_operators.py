@@ -5,7 +5,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from dwellkit.operators.prefix import counts_up_to, next_value, running_max, running_sum
+from dwellkit.operators.prefix import (
+    counts_up_to,
+    next_value,
+    previous_values,
+    running_aggregates,
+    running_max,
+    running_sum,
+)
 from dwellkit.operators.topk import top_k_per_group
 
 UTC = dt.timezone.utc
@@ -64,3 +71,17 @@ def test_counts_up_to(spark):
     got = {r.id: r.n for r in counts_up_to(pdf, "at", qdf, "q", "id", F.col("incl"), out="n").collect()}
     for i, q, incl in queries:
         assert got[i] == sum(1 for (p,) in points if (p <= q if incl else p < q)), i
+
+
+def test_previous_values_and_running_min(spark):
+    rows = _rows(5)
+    df = spark.createDataFrame(rows, "part string, o long, v long")
+    bucket = F.floor(F.col("o") / 41)
+    prev = {(r.part, r.o): r.prev_v for r in previous_values(df, "o", bucket, ["v"], ["part"]).collect()}
+    mins = running_aggregates(df, {"lo": ("min", "v"), "hi": ("max", "v"), "n": ("sum", "v")}, ["o"], bucket, ["part"])
+    mins = {(r.part, r.o): (r.lo, r.hi, r.n) for r in mins.collect()}
+    for part, o, _ in rows:
+        earlier = sorted((oo, v) for p, oo, v in rows if p == part and oo < o)
+        assert prev[(part, o)] == (earlier[-1][1] if earlier else None)
+        upto = [v for p, oo, v in rows if p == part and oo <= o and v is not None]
+        assert mins[(part, o)] == ((min(upto), max(upto), sum(upto)) if upto else (None, None, 0))
