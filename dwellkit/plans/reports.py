@@ -9,6 +9,7 @@ from dwellkit.functions import hours_half_up, utc_date
 from dwellkit.operators.dwell import REPORT_VALUE, dwell_report, dwell_totals, pair_report
 from dwellkit.operators.pairs import neighbour_pairs, rank_events
 from dwellkit.operators.store import timed_flyer_events
+from dwellkit.operators.topk import top_k_per_group
 from dwellkit.schemas import REPORT
 from dwellkit.sources import VersionedTable, read_table, work_root
 
@@ -111,9 +112,9 @@ def top_flyers_per_merchant(spark: SparkSession, base_dir: str, k: int = 5) -> D
     """Per merchant, the ``k`` flyers with the most total seconds between neighbouring events."""
     pairs = flyer_pairs_of(read_table(spark, base_dir, "flyer_events")).where(F.col("duration").isNotNull())
     totals = pairs.groupBy("merchant_id", "flyer_id").agg(F.sum("duration").cast("long").alias("total_seconds"))
-    w = Window.partitionBy("merchant_id").orderBy(F.col("total_seconds").desc(), F.col("flyer_id").asc())
-    ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("merchant_id", F.col("rank").cast("int"), "flyer_id", "total_seconds")
+    order = [F.col("total_seconds").desc(), F.col("flyer_id").asc()]
+    ranked = top_k_per_group(totals, ["merchant_id"], order, k, split_by=["flyer_id"])
+    return ranked.select("merchant_id", "rank", "flyer_id", "total_seconds")
 
 
 def top_users_by_dwell(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
