@@ -10,7 +10,7 @@ Spark's own ``z`` pattern letter resolves an abbreviation such as ``EDT`` to
 the region ``America/New_York`` and then applies that region's rules at the
 local time, so ``EDT`` before the daylight-saving switch would read as -05:00.
 An abbreviation names one fixed offset, so the parser maps it explicitly and
-lets Spark parse only the numeric form.
+builds the instant arithmetically from the date, time and offset fields.
 
 Every helper is independent of ``spark.sql.session.timeZone``.
 """
