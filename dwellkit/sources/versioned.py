@@ -4,9 +4,10 @@ A Parquet overwrite deletes the old files before the new ones are complete,
 so a reader could see a half-written report. Instead every publish writes a
 new ``v=<number>`` folder; Spark's committer drops ``_SUCCESS`` into it only
 after all tasks have committed. Readers pick the highest-numbered version
-that has ``_SUCCESS``. Writing the same version number again (a retried
-streaming micro-batch) replaces that version with identical content, so
-publishing is idempotent per version.
+that has ``_SUCCESS``. Publishing a version number that is already complete
+(a retried streaming micro-batch) leaves it untouched, so publishing is
+idempotent per version and a complete version is never rewritten under a
+reader.
 """
 
 from __future__ import annotations
@@ -89,10 +90,18 @@ class VersionedTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
+    def is_complete(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self._version_path(version)}/_SUCCESS")
+
     def publish(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a complete new version and return its number."""
+        """Write ``df`` as a complete new version and return its number.
+
+        With an explicit ``version`` that is already complete nothing is written.
+        """
         if version is None:
             version = self.next_version()
+        elif self.is_complete(version):
+            return version
         df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             self._version_path(version)
         )
