@@ -10,6 +10,11 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target shuffle partition and file split sizes that fit executor memory;
+    # AQE sizes reducers to the advisory size, so the partition count can stay
+    # high on a large cluster without producing tiny tasks.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     # Dates and tick boundaries are UTC; pin the session zone for display too.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
