@@ -34,7 +34,7 @@ def running_max(df: DataFrame, value, order, bucket: Column, out, partition=(),
 def running_aggregates(df: DataFrame, specs: dict, order, bucket: Column, partition=(),
                        inclusive: bool = True) -> DataFrame:
     """Several running aggregates in one pass: ``specs`` maps out -> (how, value)
-    with ``how`` in sum, min, max. Same contract as ``running_sum``."""
+    with ``how`` in sum, min, max. Same rules as ``running_sum``."""
     out = df
     for how in ("sum", "min", "max"):
         chosen = {o: v for o, (h, v) in specs.items() if h == how}

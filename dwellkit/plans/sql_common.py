@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries that test the jobs.
+"""Shared DuckDB SQL fragments for the statements that test the jobs.
 
 Each job with a plain-SQL statement of its result keeps that statement as a
 constant beside its code; ``tests/`` run it in DuckDB over the same Parquet
