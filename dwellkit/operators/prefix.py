@@ -35,36 +35,43 @@ def running_aggregates(df: DataFrame, specs: dict, order, bucket: Column, partit
                        inclusive: bool = True) -> DataFrame:
     """Several running aggregates in one pass: ``specs`` maps out -> (how, value)
     with ``how`` in sum, min, max. Same rules as ``running_sum``."""
-    out = df
-    for how in ("sum", "min", "max"):
-        chosen = {o: v for o, (h, v) in specs.items() if h == how}
-        if chosen:
-            out = _running(out, list(chosen.values()), order, bucket, list(chosen), partition, inclusive, how)
-    return out
+    outs = list(specs)
+    return _running(df, [specs[o][1] for o in outs], order, bucket, outs, partition, inclusive,
+                    [specs[o][0] for o in outs])
+
+
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+_COMBINE = {"sum": lambda a, c: a + c, "max": F.greatest, "min": F.least}
 
 
 def _running(df, value, order, bucket, out, partition, inclusive, how):
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
+    hows = [how] * len(values) if isinstance(how, str) else list(how)
     partition = list(partition)
-    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
+
+    def zero(c, h):
+        return F.coalesce(c, F.lit(0)) if h == "sum" else c
+
     # One shuffle on (partition, bucket) feeds both the bucket totals and the
     # in-bucket pass; Spark reuses it, so the input is computed once.
     b = df.withColumn("_bucket", bucket).repartition(*partition, "_bucket")
-    totals = b.groupBy(*partition, "_bucket").agg(*[agg(v).alias(f"_total{i}") for i, v in enumerate(values)])
+    totals = b.groupBy(*partition, "_bucket").agg(
+        *[_AGG[h](v).alias(f"_total{i}") for i, (v, h) in enumerate(zip(values, hows))]
+    )
     earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    zero = (lambda c: F.coalesce(c, F.lit(0))) if how == "sum" else (lambda c: c)
     offsets = totals.select(
         *partition, "_bucket",
-        *[zero(agg(f"_total{i}").over(earlier)).alias(f"_offset{i}") for i in range(len(values))],
+        *[zero(_AGG[h](f"_total{i}").over(earlier), h).alias(f"_offset{i}") for i, h in enumerate(hows)],
     )
     upper = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    local = b.withColumns({f"_local{i}": zero(agg(v).over(within)) for i, v in enumerate(values)})
+    local = b.withColumns(
+        {f"_local{i}": zero(_AGG[h](v).over(within), h) for i, (v, h) in enumerate(zip(values, hows))}
+    )
     joined = local.join(offsets, [*partition, "_bucket"])
-    combine = {"sum": lambda a, c: a + c, "max": F.greatest, "min": F.least}[how]
     return joined.withColumns(
-        {o: combine(F.col(f"_offset{i}"), F.col(f"_local{i}")) for i, o in enumerate(outs)}
+        {o: _COMBINE[h](F.col(f"_offset{i}"), F.col(f"_local{i}")) for i, (o, h) in enumerate(zip(outs, hows))}
     ).drop("_bucket", *[f"_{k}{i}" for k in ("offset", "local") for i in range(len(values))])
 
 
