@@ -28,3 +28,19 @@ def test_cutoff_reaches_the_scan(spark):
 
     plan = _plan(report_as_of(read_table(spark, data_dir("sf0.01"), "flyer_events"), 1000))
     assert "PushedFilters: [IsNotNull(seq), LessThanOrEqual(seq,1000)]" in plan
+
+
+def test_pairing_never_partitions_by_whole_group(spark):
+    import re
+
+    from dwellkit.plans.reports import flyer_pairs_of
+
+    df = flyer_pairs_of(read_table(spark, data_dir("sf0.01"), "flyer_events"))
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    windows = re.findall(r"\], \[([^\]]*)\], \[([^\]]*)\]$", plan, re.MULTILINE)
+    assert windows
+    for partition, order in windows:
+        if "key#" in order:
+            assert "_bucket" in partition, (partition, order)
+        else:
+            assert order.startswith("_bucket"), (partition, order)
