@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.llm import decontamination, licenses, line_runs
+from dwellkit.llm import decontamination, licenses, line_runs, near_duplicates, pieces, quality
 from dwellkit.sources.tables import read_table
 
 
+#: A document is kept for training if its quality score reaches this.
+GOOD_SCORE = 0.3
+
+
+def hash_fold(doc_id: Column) -> Column:
+    """One of five folds for fitting and testing models, the same for every run."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold runs of ten words of a benchmark item, and how many of their words are in such runs."""
     found = decontamination.contamination(
@@ -35,3 +46,29 @@ def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_runs.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality score of every document, from a field fitted on labels outside fold 0."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    field = quality.fit_field(*quality.labelled_sample(docs, labels.where(hash_fold(F.col("doc_id")) != 0)))
+    return quality.score_documents(docs, field).select(
+        "doc_id", (hash_fold(F.col("doc_id")) == 0).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, of which the smallest id is kept."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def piece_encoding(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(read_table(spark, base_dir, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
