@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.llm import decontamination, licenses, line_runs, near_duplicates, pieces, quality
+from dwellkit.llm import (
+    chat,
+    decontamination,
+    licenses,
+    line_runs,
+    near_duplicates,
+    pieces,
+    quality,
+    repeated_text,
+    vector_tree,
+)
 from dwellkit.sources.tables import read_table
 
 
@@ -72,3 +82,20 @@ def piece_encoding(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that also start earlier."""
+    return repeated_text.remove_repeats(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vector_tree.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def chat_rendering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every turn of every conversation with its recovered role, in the canonical chat format."""
+    return chat.chat_turns(read_table(spark, base_dir, "conversations"))

@@ -13,12 +13,12 @@ empty line and get its score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: At most this many labelled documents are used for fitting; each gives at most TRAIN_LINES lines.
@@ -148,11 +148,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS
     return [r.text for r in rows], [r.quality for r in rows]
 
 
-def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
-    """(doc_id, score): the quality of every whole text, from 0 to 1."""
+def scorer(field: LineField) -> Callable[[str], Column]:
+    """A column function that gives the quality of a text, from 0 to 1."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(field.score)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [field.score(t) for t in batch["text"]]})
+    return score
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id bigint, score double")
+
+def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
+    """(doc_id, score) of every whole text."""
+    return docs.select("doc_id", scorer(field)("text").alias("score"))
