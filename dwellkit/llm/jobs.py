@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellkit.llm import (
     chat,
+    context_tree,
     decontamination,
     licenses,
     line_runs,
@@ -99,3 +100,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_rendering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every turn of every conversation with its recovered role, in the canonical chat format."""
     return chat.chat_turns(read_table(spark, base_dir, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log probability under a context tree and a word model, both trained outside fold 1."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    training = hash_fold(F.col("doc_id")) != 1
+    tree = context_tree.fit_tree(docs.where(training))
+    return (
+        context_tree.unigram_scores(docs, training).join(context_tree.tree_scores(docs, tree), "doc_id")
+        .select("doc_id", (~training).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    )
