@@ -29,7 +29,7 @@ from dwellkit.llm.hashing import word_hashes
 from dwellkit.llm.near_duplicates import chunks
 
 DEPTH = 5
-GRAMS = 1_000_000
+GRAMS = 500_000
 #: Bytes of text whose distinct words are looked up together.
 BLOCK_BYTES = 8_000_000
 _SLOTS = 22
@@ -173,8 +173,8 @@ def fit_tree(docs: DataFrame, size: int = GRAMS) -> ContextTree:
             by_count = sorted(counts.groupBy("n").count().collect(), reverse=True)
             more = np.cumsum([r["count"] for r in by_count])
             least = by_count[max(int((more <= size).sum()) - 1, 0)]["n"]
-        kept = counts.where(F.col("n") >= least).toPandas().sort_values("run")
-        grams.append((kept["run"].to_numpy(np.uint64), kept["n"].to_numpy(np.int64)))
+        kept = counts.where(F.col("n") >= least).toArrow().sort_by("run")
+        grams.append((kept["run"].to_numpy().astype(np.uint64), kept["n"].to_numpy()))
     if not len(grams[0][0]):
         grams = [(np.zeros(1, np.uint64), np.ones(1, np.int64))] * (DEPTH + 1)
     return ContextTree(grams[::-1])
