@@ -114,7 +114,10 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def strings_of(docs: DataFrame, unclear: DataFrame) -> DataFrame:
-    """(hash, doc_id, start) of each single string in the stretches of ``unclear``."""
+    """(hash, doc_id, start, strings, repeat) of each single string in the stretches of ``unclear``.
+
+    Strings that stand earlier in the same text are marked as repeats at once, in runs.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = StringHashes()
@@ -122,15 +125,23 @@ def strings_of(docs: DataFrame, unclear: DataFrame) -> DataFrame:
             for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
                 hashes.read(text.as_py().encode())
                 at = np.concatenate([np.arange(s["start"], s["start"] + s["strings"]) for s in spans.as_py()])
-                found = hashes.between(at, at + LENGTH).view(np.int64)
+                at = np.unique(at)
+                found, first = np.unique(hashes.between(at, at + LENGTH).view(np.int64), return_index=True)
+                again = np.delete(at, first)
+                begins = np.flatnonzero(np.append(True, np.diff(again) != 1)[:len(again)])
+                strings = np.append(np.ones(len(first), int), np.diff(np.append(begins, len(again))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(np.full(len(at), doc_id.as_py())), pa.array(at, pa.int32())],
-                    ["hash", "doc_id", "start"],
+                    [
+                        pa.array(np.append(found, np.zeros(len(begins), np.int64))), pa.array(np.full(len(strings), doc_id.as_py())),
+                        pa.array(np.append(at[first], again[begins]), pa.int32()), pa.array(strings, pa.int32()),
+                        pa.array(np.arange(len(strings)) >= len(first)),
+                    ],
+                    ["hash", "doc_id", "start", "strings", "repeat"],
                 )
 
     spans = unclear.groupBy("doc_id").agg(F.collect_set(F.struct("start", "strings")).alias("spans"))
     return docs.select("doc_id", "text").join(spans.hint("merge"), "doc_id").mapInArrow(
-        expand, "hash bigint, doc_id bigint, start int"
+        expand, "hash bigint, doc_id bigint, start int, strings int, repeat boolean"
     )
 
 
@@ -157,7 +168,7 @@ class PassageIndex:
         while self.levels and self.levels[-1][0] <= size:
             below, level = self.levels.pop()
             size, new = size + below, new.unionByName(level)
-        self.levels.append((size, staged(new.repartition("name").sortWithinPartitions("name", "whole"), "passages")))
+        self.levels.append((size, staged(new.sortWithinPartitions("name", "whole"), "passages")))
 
 
 def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -184,9 +195,11 @@ def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
             index.add(seen.where("new AND first").select("name", "whole", *columns, F.lit(False).alias("looped")))
     singles = staged(strings_of(docs, reduce(DataFrame.union, unclear)), "strings")
     place = F.struct("doc_id", "start")
+    found.append(singles.where("repeat").select(columns))
+    singles = singles.where("NOT repeat")
     firsts = singles.groupBy("hash").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest <> latest")
     found.append(
-        singles.join(firsts, "hash").where(place != F.col("earliest")).select("doc_id", "start", F.lit(1).alias("strings"))
+        singles.join(firsts, "hash").where(place != F.col("earliest")).select(columns)
     )
     return reduce(DataFrame.union, found)
 
