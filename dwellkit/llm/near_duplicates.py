@@ -190,7 +190,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "candidates",
     )
     ends = pairs.union(pairs.select("b", "a", "same"))
-    sets = staged(shingle_sets(docs.join(ends.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")), "sets")
+    # The number of candidates grows with the corpus, so they are never broadcast, however few there are.
+    involved = ends.select(F.col("a").alias("doc_id")).distinct().hint("merge")
+    sets = staged(shingle_sets(docs.join(involved, "doc_id", "left_semi")), "sets")
     best = ends.groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
     first = staged(confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets), "confirmed")
     roots = components(first)
@@ -199,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
         .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
     )
-    links = first.union(confirmed(apart, sets))
+    links = roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(confirmed(apart, sets))
     groups = components(links)
     member = alike.join(groups, alike["rep"] == groups["node"], "left").select(
         "set1", "set2", F.coalesce("root", "rep").alias("component_id")
