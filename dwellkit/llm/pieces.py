@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Words and piece pairs remembered by a task; a full table is emptied, which only costs time.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Characters of text encoded before a task hands over what it has.
 CHUNK_CHARS = 4_000_000
 
@@ -44,8 +44,9 @@ class PieceCoder:
 
     def __init__(self, pieces: list[tuple[str, float, int]], byte_ids: dict[int, int]):
         self.scores = {piece: score for piece, score, _ in pieces}
-        self.ids = {piece: i for piece, _, i in pieces}
-        self.byte_ids = byte_ids
+        pack = lambda i: i.to_bytes(4, "little")
+        self.packed: dict[str | bytes, bytes] = {piece: pack(i) for piece, _, i in pieces}
+        self.packed |= {bytes([b]): pack(i) for b, i in byte_ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.scores:
             if len(piece) > 1:
@@ -53,9 +54,14 @@ class PieceCoder:
         self.automaton.make_automaton()
         self.texts = {i: piece.replace(SPACE, " ").encode() for piece, _, i in pieces}
         self.texts |= {i: bytes([b]) for b, i in byte_ids.items()}
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores)
+        by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores)
+        by_line = not any("\n" in piece and len(piece) > 1 for piece in self.scores)
+        ends = (SPACE if by_word else "") + ("\n" if by_line else "")
+        start = f"{SPACE}*" if by_word else ""
+        self.word = re.compile(f"{start}[^{ends}]+|{SPACE}+|\n" if ends else "(?s:.+)")
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.halves: dict[str, tuple[str, str] | None] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours one by one, best score first, then leftmost: for short texts only."""
@@ -75,22 +81,67 @@ class PieceCoder:
         if pair not in self.pairs:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            self.pairs[pair] = self.merged(left + right) == ([left, right] if left else [right])
+            if left and self.last_merge(left) and self.last_merge(right):
+                self.pairs[pair] = self.stay_apart(left, right)
+            else:
+                self.pairs[pair] = self.merged(left + right) == ([left, right] if left else [right])
         return self.pairs[pair]
 
+    def last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two parts a piece is built from; None if a part's score is not above the piece's own."""
+        if piece not in self.halves:
+            parts = ("", "")
+            for cut in range(1, len(piece)):
+                a, b = piece[:cut], piece[cut:]
+                if (len(a) == 1 or a in self.scores) and (len(b) == 1 or b in self.scores) and self.merged(a) == [a] \
+                        and self.merged(b) == [b] and self.compatible_before(a, b, self.scores[piece]):
+                    parts = (a, b)
+                    break
+            whole = [p for p in parts if len(p) > 1]
+            fine = len(piece) == 1 or parts[0] and all(self.last_merge(p) and self.scores[p] > self.scores[piece] for p in whole)
+            self.halves[piece] = parts if fine else None
+        return self.halves[piece]
+
+    def compatible_before(self, a: str, b: str, score: float) -> bool:
+        """Whether merging ``a + b`` step by step passes through just these two parts."""
+        parts = list(a + b)
+        while len(parts) > 2:
+            found = [self.scores.get(x + y, -np.inf) for x, y in zip(parts, parts[1:])]
+            best = max(found)
+            if best < score:
+                return False
+            i = found.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts == [a, b]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Undo the merges beside the border, latest first: none may have been worse than one across the border."""
+        scores, limit, tie = self.scores, -np.inf, False
+        while True:
+            across = scores.get(left + right)
+            if across is not None and (across > limit or across == limit and tie):
+                return False
+            a = scores[left] if len(left) > 1 else np.inf
+            b = scores[right] if len(right) > 1 else np.inf
+            if a == b == np.inf:
+                return True
+            if a < b:  # the left piece was built last; of equal scores the leftmost goes first
+                left, limit, tie = self.halves[left][1], a, False
+            else:
+                right, limit, tie = self.halves[right][0], b, True
+
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose spaces are already marked; unknown characters stand alone."""
-        ending: list[list[int]] = [[] for _ in text]
-        for end, length in self.automaton.iter(text):
-            ending[end].append(length)
-        last = [0] * (len(text) + 1)  # length of the last piece of each prefix
-        for end in range(1, len(text) + 1):
-            last[end] = 1
-            for length in sorted(ending[end - 1], reverse=True):
+        last = [1] * (len(text) + 1)  # length of the last piece of each prefix
+        pairs, settled = self.pairs, 0
+        for end, length in self.automaton.iter(text):  # by rising end, the longest piece first
+            end += 1
+            if end != settled:
                 start = end - length
-                if self.compatible(text[start - last[start]:start], text[start:end]):
-                    last[end] = length
-                    break
+                left, right = text[start - last[start]:start] if start else "", text[start:end]
+                fits = pairs.get((left, right))
+                if self.compatible(left, right) if fits is None else fits:
+                    last[end], settled = length, end
         parts, end = [], len(text)
         while end:
             parts.append(text[end - last[end]:end])
@@ -99,20 +150,18 @@ class PieceCoder:
 
     def word_ids(self, word: str) -> bytes:
         """The ids of one marked word, as packed 32-bit integers."""
-        ids: list[int] = []
-        for part in self.split(word):
-            if part in self.ids:
-                ids.append(self.ids[part])
-            else:
-                ids += [self.byte_ids[b] for b in part.encode()]
-        return np.array(ids, dtype="<i4").tobytes()
+        packed, parts = self.packed, self.split(word)
+        try:
+            return b"".join([packed[part] for part in parts])
+        except KeyError:  # a character outside the vocabulary
+            return b"".join([packed.get(p) or b"".join([packed[bytes([b])] for b in p.encode()]) for p in parts])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if not text:
             return np.zeros(0, dtype="<i4")
         marked = SPACE + text.replace(" ", SPACE)
-        words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", marked) if self.by_word else [marked]
+        words = self.word.findall(marked)
         known = self.known
         for word in set(words).difference(known):
             if len(known) >= REMEMBERED:
