@@ -129,7 +129,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The (a, b) pairs whose full sets are similar enough."""
+    """The pairs (a, b, ...) whose full sets are similar enough."""
+    columns = pairs.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,13 +139,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                 keep.append(100 * both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
     return (
-        pairs.select("a", "b")
-        .join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("x")), "a")
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("x")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("y")), "b")
-        .mapInArrow(compare, "a bigint, b bigint")
+        .mapInArrow(compare, pairs.schema)
     )
 
 
@@ -153,25 +153,31 @@ def with_least(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("m")), "a")
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, and that leads to a node without one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("leads")).union(edges.select("b", F.lit(0)))
+    leads = ends.groupBy("node").agg(F.sum("leads").alias("leads"), F.min("leads").alias("least"))
+    return leads.where("leads > 1 OR leads = 1 AND least = 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
-    """(node, root): the smallest node that each linked node can reach.
+    """(node, root): the smallest node that each linked node can reach; roots themselves have no row.
 
-    Alternates two steps until nothing changes: every node's larger neighbours are
+    Alternates two steps until all links lead straight to a root: every node's larger neighbours are
     linked to its smallest one, then its smaller neighbours are. Each step keeps
     what is connected, never adds links, and halves long chains.
     """
-    edges = staged(links.select("a", "b").where("a <> b").distinct(), "links")
-    while True:
+    edges = staged(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+    )
+    while not settled(edges):
         both = edges.union(edges.select("b", "a"))
         large = with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         small = with_least(large)
-        after = staged(
+        edges = staged(
             small.select("a", "m").union(small.select("b", "m")).where("a <> m").distinct().toDF("a", "b"), "links"
         )
-        state = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")))
-        if after.select(state).first() == edges.select(state).first():
-            return after.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        edges = after
+    return edges.toDF("node", "root")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -199,10 +205,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
     apart = (
         pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
-        .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+        .select("a", "b", F.coalesce("a_root", "a").alias("a_root"), F.coalesce("b_root", "b").alias("b_root"))
+        .where("a_root <> b_root")
     )
-    links = roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(confirmed(apart, sets))
-    groups = components(links)
+    # Only the roots of groups can still be linked, so the groups found before aren't walked again.
+    merged = components(confirmed(apart, sets).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    moved = roots.join(merged.toDF("root", "least"), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    groups = moved.union(merged)
     member = alike.join(groups, alike["rep"] == groups["node"], "left").select(
         "set1", "set2", F.coalesce("root", "rep").alias("component_id")
     )
