@@ -8,7 +8,8 @@ enough to compare stretches of one name.
 
 Documents come in batches, by rising id. A batch's stretches are sorted by name together with
 those of the levels and scanned once. A stretch that stands earlier as a whole is a
-repeat as a whole. Where different stretches share a name, their strings are
+repeat as a whole. Where different stretches share a name, they are cut into finer stretches
+in the same way, named after longer short strings. Only where these still differ are their strings
 compared one by one. The batch then becomes a level, and levels of about equal size are merged.
 
 NULL counts as the empty text. Rows without a document id have no place in the order:
@@ -33,15 +34,19 @@ LENGTH = 100
 #: Length of the short strings, and how many of them a long one holds.
 SHORT = 32
 WITHIN = LENGTH - SHORT + 1
+#: The same for the finer stretches.
+FINE_SHORT = 84
+FINE_WITHIN = LENGTH - FINE_SHORT + 1
 BATCHES = 2
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.Generator(np.random.PCG64(99)).integers(0, 2**64, 256, dtype=np.uint64)
 
-#: First stretches whose strings must be compared one by one.
+#: First stretches that must be compared more closely.
 UNCLEAR = "first AND (shared OR looped)"
 
 STRETCHES = "name bigint, whole bigint, doc_id bigint, start int, strings int, looped boolean, repeat boolean"
+FINE_STRETCHES = "name bigint, whole bigint, doc_id bigint, start int, strings int, repeat boolean, hashes array<bigint>"
 
 
 class StringHashes:
@@ -81,6 +86,11 @@ def looped(short: np.ndarray, name: np.ndarray) -> np.ndarray:
     return np.isin(name, twice) if len(twice) else np.zeros(len(name), bool)
 
 
+def own_names(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Names that no other stretch has: known repeats need no comparing, and many under one name would crowd a task."""
+    return mixed(mixed(doc_id.astype(np.uint64)) + start.astype(np.uint64))
+
+
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of every text; ``repeat`` marks those that stand earlier in the same chunk of texts."""
     hashes = StringHashes()
@@ -104,17 +114,19 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n, w, d, s = name[order], whole[order], doc_id[order], start[order]
             same = np.append(False, (n[1:] == n[:-1]) & (w[1:] == w[:-1]))
             again = np.append(False, (d[1:] == d[:-1]) & (s[1:] == s[:-1]))  # the same row twice repeats nothing
+            repeat = same & ~again
+            n = np.where(repeat, own_names(d, s), n)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(n.view(np.int64)), pa.array(w.view(np.int64)), pa.array(d, pa.int64()),
-                    pa.array(s, pa.int32()), pa.array(strings[order], pa.int32()), pa.array(loops[order]), pa.array(same & ~again),
+                    pa.array(n.view(np.int64)), pa.array(w.view(np.int64)), pa.array(d, pa.int64()), pa.array(s, pa.int32()),
+                    pa.array(strings[order], pa.int32()), pa.array(loops[order] & ~repeat), pa.array(repeat),
                 ],
                 ["name", "whole", "doc_id", "start", "strings", "looped", "repeat"],
             )
 
 
-def strings_of(docs: DataFrame, unclear: DataFrame) -> DataFrame:
-    """(hash, doc_id, start, strings, repeat) of each single string in the stretches of ``unclear``.
+def fine_stretches(docs: DataFrame, unclear: DataFrame) -> DataFrame:
+    """The stretches of ``unclear`` in finer ones, with the hashes of their single strings.
 
     Strings that stand earlier in the same text are marked as repeats at once, in runs.
     """
@@ -123,25 +135,43 @@ def strings_of(docs: DataFrame, unclear: DataFrame) -> DataFrame:
         hashes = StringHashes()
         for batch in batches:
             for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
-                hashes.read(text.as_py().encode())
-                at = np.concatenate([np.arange(s["start"], s["start"] + s["strings"]) for s in spans.as_py()])
-                at = np.unique(at)
-                found, first = np.unique(hashes.between(at, at + LENGTH).view(np.int64), return_index=True)
-                again = np.delete(at, first)
-                begins = np.flatnonzero(np.append(True, np.diff(again) != 1)[:len(again)])
-                strings = np.append(np.ones(len(first), int), np.diff(np.append(begins, len(again))))
+                text = text.as_py().encode()
+                hashes.read(text)
+                at = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["strings"]) for s in spans.as_py()]))
+                single = hashes.between(at, at + LENGTH)
+                repeat = np.ones(len(at), bool)
+                repeat[np.unique(single, return_index=True)[1]] = False
+                name = smallest_within(hashes.between(slice(0, len(text) - FINE_SHORT + 1), slice(FINE_SHORT, None)), FINE_WITHIN)[at]
+                name[repeat] = 0
+                first = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (np.diff(at) != 1)))
+                strings = np.diff(np.append(first, len(at)))
+                start, repeat = at[first], repeat[first]
+                whole = hashes.between(start, start + strings + LENGTH - 1) + strings.astype(np.uint64)
+                ids = np.full(len(first), doc_id.as_py())
+                name = np.where(repeat, own_names(ids, start), name[first])
+                kept = np.where(repeat, 0, strings)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.append(found, np.zeros(len(begins), np.int64))), pa.array(np.full(len(strings), doc_id.as_py())),
-                        pa.array(np.append(at[first], again[begins]), pa.int32()), pa.array(strings, pa.int32()),
-                        pa.array(np.arange(len(strings)) >= len(first)),
+                        pa.array(name.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(ids), pa.array(start, pa.int32()),
+                        pa.array(strings, pa.int32()), pa.array(repeat),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.append(0, np.cumsum(kept)), pa.int32()),
+                            pa.array(single[np.repeat(~repeat, strings)].view(np.int64)),
+                        ),
                     ],
-                    ["hash", "doc_id", "start", "strings", "repeat"],
+                    ["name", "whole", "doc_id", "start", "strings", "repeat", "hashes"],
                 )
 
     spans = unclear.groupBy("doc_id").agg(F.collect_set(F.struct("start", "strings")).alias("spans"))
-    return docs.select("doc_id", "text").join(spans.hint("merge"), "doc_id").mapInArrow(
-        expand, "hash bigint, doc_id bigint, start int, strings int, repeat boolean"
+    return docs.select("doc_id", "text").join(spans.hint("merge"), "doc_id").mapInArrow(expand, FINE_STRETCHES)
+
+
+def compared(rows: DataFrame) -> DataFrame:
+    """Add ``first`` (no equal stretch stands earlier) and ``shared`` (different ones have its name)."""
+    place, alike = F.struct("doc_id", "start"), Window.partitionBy("name")
+    return rows.select(
+        "*", (place == F.min(place).over(Window.partitionBy("name", "whole"))).alias("first"),
+        (F.min("whole").over(alike) != F.max("whole").over(alike)).alias("shared"),
     )
 
 
@@ -153,22 +183,19 @@ class PassageIndex:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def scan(self, new: DataFrame) -> DataFrame:
-        """The new stretches, with ``first`` (none stands earlier) and ``shared`` (others have its name)."""
+        """The new stretches and those of all levels, compared."""
         known = [level.withColumn("new", F.lit(False)) for _, level in self.levels]
-        rows = reduce(DataFrame.unionByName, known, new.withColumn("new", F.lit(True)))
-        place, alike = F.struct("doc_id", "start"), Window.partitionBy("name")
-        return rows.select(
-            "*", (place == F.min(place).over(Window.partitionBy("name", "whole"))).alias("first"),
-            (F.min("whole").over(alike) != F.max("whole").over(alike)).alias("shared"),
-        )
+        return compared(reduce(DataFrame.unionByName, known, new.withColumn("new", F.lit(True))))
 
     def add(self, new: DataFrame) -> None:
-        """Keep new first stretches as a level, merged with all levels of at most their size."""
-        size = new.count()
+        """Keep new first stretches, written and sorted, as a level, merged with all levels of at most their size."""
+        size, merged = new.count(), new
         while self.levels and self.levels[-1][0] <= size:
             below, level = self.levels.pop()
-            size, new = size + below, new.unionByName(level)
-        self.levels.append((size, staged(new.sortWithinPartitions("name", "whole"), "passages")))
+            size, merged = size + below, merged.unionByName(level)
+        if merged is not new:
+            merged = staged(merged.repartition("name").sortWithinPartitions("name", "whole"), "passages")
+        self.levels.append((size, merged))
 
 
 def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -184,23 +211,27 @@ def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
             batch = batch.where(F.col("doc_id") > low)
         if high is not None:
             batch = batch.where(F.col("doc_id") <= high)
-        own = staged(batch.mapInArrow(stretches, STRETCHES), "stretches")
-        found.append(own.where("repeat").select(columns))
         last = i == len(edges) - 2
-        wanted = f"new AND NOT first OR {UNCLEAR}" + ("" if last else " OR new")
-        seen = staged(index.scan(own.where("NOT repeat").drop("repeat")).where(wanted), "scanned")
-        found.append(seen.where("new AND NOT first").select(columns))
+        wanted = f"repeat OR new AND NOT first OR {UNCLEAR}" + ("" if last else " OR new")
+        seen = staged(index.scan(batch.mapInArrow(stretches, STRETCHES)).where(wanted), "scanned")
+        found.append(seen.where("repeat OR new AND NOT first").select(columns))
         unclear.append(seen.where(UNCLEAR).select(columns))
         if not last:
-            index.add(seen.where("new AND first").select("name", "whole", *columns, F.lit(False).alias("looped")))
-    singles = staged(strings_of(docs, reduce(DataFrame.union, unclear)), "strings")
+            flags = [F.lit(False).alias("looped"), F.lit(False).alias("repeat")]
+            index.add(seen.where("new AND first AND NOT repeat").select("name", "whole", *columns, *flags))
+    fine = compared(fine_stretches(docs, reduce(DataFrame.union, unclear)))
+    fine = staged(
+        fine.where("repeat OR shared OR NOT first")
+        .select(*columns, "repeat", "first", F.when(F.expr("first AND shared"), F.col("hashes")).alias("hashes")),
+        "fine",
+    )
+    found.append(fine.where("repeat OR NOT first").select(columns))
+    singles = fine.where("NOT repeat AND first").select("doc_id", "start", F.posexplode("hashes").alias("at", "hash")).select(
+        "hash", "doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("strings")
+    )
     place = F.struct("doc_id", "start")
-    found.append(singles.where("repeat").select(columns))
-    singles = singles.where("NOT repeat")
     firsts = singles.groupBy("hash").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest <> latest")
-    found.append(
-        singles.join(firsts, "hash").where(place != F.col("earliest")).select(columns)
-    )
+    found.append(singles.join(firsts, "hash").where(place != F.col("earliest")).select(columns))
     return reduce(DataFrame.union, found)
 
 
