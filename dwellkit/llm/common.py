@@ -12,6 +12,9 @@ from dwellkit.sources.versioned import new_run_dir
 #: What separates words: every ASCII character but lower-case letters and digits (texts are lower-cased first).
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Makes Spark delete the shuffle files of a query when it ends, rather than when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: A table is broadcast only if it has been counted and has at most this many (short) rows.
 BROADCAST_ROWS = 200_000
 
@@ -34,11 +37,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps then share one computation, and a lost executor costs only its
-    running tasks. The files stay until the work folder is cleaned.
+    running tasks. The files stay until the work folder is cleaned; the shuffle files
+    behind them are no longer needed and go at once.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
