@@ -23,8 +23,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from dwellkit.llm.common import staged
 from dwellkit.llm.hashing import mixed, powers
@@ -166,13 +167,49 @@ def fine_stretches(docs: DataFrame, unclear: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(spans.hint("merge"), "doc_id").mapInArrow(expand, FINE_STRETCHES)
 
 
+def scan_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One pass over rows sorted by name, whole and place: adds ``first`` and ``shared``, drops repeated rows.
+
+    The first row of a name waits until a different stretch or the next name comes, so one
+    row is held however many share the name.
+    """
+
+    def flagged(rows: pa.RecordBatch, first: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(first), pa.array(shared)], [*rows.schema.names, "first", "shared"]
+        )
+
+    last = waiting = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [batch.column(c).to_numpy() for c in ("name", "whole", "doc_id", "start")]
+        name, whole, doc_id, start = (
+            np.append(last is None or x[0] != last[i], x[1:] != x[:-1]) for i, x in enumerate(keys)
+        )
+        last = [x[-1] for x in keys]
+        first = name | whole
+        kept = first | doc_id | start
+        begins = np.flatnonzero(name)
+        differs = bool(first[:begins[0] if len(begins) else None].any())
+        if waiting is not None and (differs or len(begins)):
+            yield flagged(waiting, np.array([True]), np.array([differs]))
+            waiting = None
+        shared = first & ~name
+        if len(begins):
+            shared[begins] = np.add.reduceat(first.astype(np.int64), begins) > 1
+            if not shared[begins[-1]]:
+                waiting, kept[begins[-1]] = batch.slice(begins[-1], 1), False
+        yield flagged(batch.filter(pa.array(kept)), first[kept], shared[kept])
+    if waiting is not None:
+        yield flagged(waiting, np.array([True]), np.array([False]))
+
+
 def compared(rows: DataFrame) -> DataFrame:
-    """Add ``first`` (no equal stretch stands earlier) and ``shared`` (different ones have its name)."""
-    place, alike = F.struct("doc_id", "start"), Window.partitionBy("name")
-    return rows.select(
-        "*", (place == F.min(place).over(Window.partitionBy("name", "whole"))).alias("first"),
-        (F.min("whole").over(alike) != F.max("whole").over(alike)).alias("shared"),
-    )
+    """Add ``first`` (no equal stretch stands earlier) and, for these, ``shared`` (different ones have their name)."""
+    flags = [StructField("first", BooleanType()), StructField("shared", BooleanType())]
+    in_order = rows.repartition("name").sortWithinPartitions("name", "whole", "doc_id", "start")
+    return in_order.mapInArrow(scan_sorted, StructType([*rows.schema, *flags]))
 
 
 class PassageIndex:
