@@ -138,10 +138,16 @@ def fine_stretches(docs: DataFrame, unclear: DataFrame) -> DataFrame:
             for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
                 text = text.as_py().encode()
                 hashes.read(text)
-                at = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["strings"]) for s in spans.as_py()]))
+                wanted = np.zeros(len(text), bool)
+                for s in spans.as_py():
+                    wanted[s["start"]:s["start"] + s["strings"]] = True
+                at = np.flatnonzero(wanted)
                 single = hashes.between(at, at + LENGTH)
-                repeat = np.ones(len(at), bool)
-                repeat[np.unique(single, return_index=True)[1]] = False
+                repeat = np.zeros(len(at), bool)
+                ranked = np.sort(single)
+                if (ranked[1:] == ranked[:-1]).any():  # few texts repeat themselves, and finding the places costs more
+                    repeat[:] = True
+                    repeat[np.unique(single, return_index=True)[1]] = False
                 name = smallest_within(hashes.between(slice(0, len(text) - FINE_SHORT + 1), slice(FINE_SHORT, None)), FINE_WITHIN)[at]
                 name[repeat] = 0
                 first = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (np.diff(at) != 1)))
