@@ -11,6 +11,12 @@ The best candidate of each document is confirmed first. Candidates within one gr
 of confirmed documents can change nothing any more, all others are confirmed too.
 A neighbour lost at the edge of a partition in one tree stands elsewhere in the others.
 
+Where more documents share a minimal prefix than neighbours are compared, a document can stand far
+from the only one it resembles. As long as such a crowd belongs to several groups, its
+documents are compared with the one that has most links, and what is still apart then is compared in
+full, block by block. So every two similar documents that share a minimal prefix in
+any tree end up in one group; at a similarity of 0.75 all but 2 in 10,000 pairs share one.
+
 NULL, empty and blank texts have no word runs and are linked with nothing.
 """
 
@@ -34,6 +40,9 @@ LEAST_DEPTH = 3
 REACH = 8
 #: Of the 128 two-bit values in the sketches of two sets with similarity 0.75, 104 agree on average, with a deviation of 4.4.
 LEAST_SKETCH = 84
+#: Crowds are compared in blocks of about so many word runs, where each document counts for at least DOC_RUNS.
+BLOCK_RUNS = 1_000_000
+DOC_RUNS = 500
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 CHUNK_BYTES = 2_000_000
@@ -180,24 +189,122 @@ def components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The (node, root) rows of ``groups`` after their roots are linked; only roots are walked again."""
+    merged = components(links)
+    moved = groups.join(merged.toDF("root", "least"), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return moved.union(merged)
+
+
+def crowds(rows: DataFrame) -> DataFrame:
+    """(place, doc_id, runs) for each minimal prefix that more documents share than are compared as neighbours."""
+    place = F.xxhash64("tree", F.substring("path", 1, 4 * LEAST_DEPTH))
+    placed = rows.select(place.alias("place"), "doc_id", (F.col("n_shingles") + DOC_RUNS).alias("runs"))
+    full = placed.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1)
+    return placed.join(full.select("place").hint("merge"), "place", "left_semi")
+
+
+def divided(crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of crowds that belong to several groups, with their ``root``, the crowd's largest group and both sizes."""
+    own = crowd.join(groups.toDF("doc_id", "root").hint("merge"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = own.groupBy("place", "root").agg(F.sum("runs").alias("size"))
+    places = sizes.groupBy("place").agg(
+        F.max_by("root", "size").alias("main"), F.sum("size").alias("whole"), (F.sum("size") - F.max("size")).alias("others")
+    )
+    return own.join(places.where("others > 0").hint("merge"), "place")
+
+
+def hub_links(crowd: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups of a crowd that its document with most ``links`` confirms."""
+    ends = links.select(F.col("a").alias("doc_id")).union(links.select("b")).groupBy("doc_id").agg(F.count("*").alias("links"))
+    hubs = (
+        crowd.join(ends.hint("merge"), "doc_id", "left").groupBy("place")
+        .agg(F.max_by(F.struct("doc_id", "root"), F.struct(F.coalesce("links", F.lit(0)), "doc_id")).alias("hub"))
+    )
+    pairs = crowd.join(hubs.hint("merge"), "place").where("root <> hub.root").select(
+        F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), F.col("root").alias("a_root"), F.col("hub.root").alias("b_root")
+    )
+    return confirmed(pairs.distinct(), sets).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+
+
+def shared_runs(sets: list[np.ndarray]) -> np.ndarray:
+    """How many word runs each two of the sets have in common."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    every, owner = every[order], owner[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    counts = np.diff(np.append(first, len(every)))
+    common = counts > max(n // 32, 1)
+    shared = np.zeros((n, n), np.float32)
+    # Runs that many sets hold are multiplied as a matrix, the others are counted pair by pair.
+    column = np.repeat(np.where(common, np.cumsum(common) - 1, -1), counts)
+    for start in range(0, int(common.sum()), 2048):
+        here = (column >= start) & (column < start + 2048)
+        held = np.zeros((n, 2048), np.float32)
+        held[owner[here], column[here] - start] = 1
+        shared += held @ held.T
+    left = np.repeat(np.where(common, 0, counts - 1), counts) - np.where(column < 0, np.arange(len(every)) - np.repeat(first, counts), 0)
+    at, step = np.flatnonzero(left > 0), 1
+    while len(at):
+        np.add.at(shared, (owner[at], owner[at + step]), np.float32(1))
+        np.add.at(shared, (owner[at + step], owner[at]), np.float32(1))
+        step += 1
+        at = at[left[at] >= step]
+    return shared
+
+
+def link_block(block: pa.Table) -> pa.Table:
+    """Links that join the groups of a block's similar documents, at most one for each group."""
+    roots, group = np.unique(block.column("root").to_numpy(), return_inverse=True)
+    sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block.column("set")]
+    sizes = np.array([len(s) for s in sets])
+    both = shared_runs(sets)
+    x, y = np.nonzero((100 + SIMILARITY) * both.astype(np.float64) >= SIMILARITY * (sizes[:, None] + sizes))
+    x, y = group[x], group[y]
+    least, before = np.arange(len(roots)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, x, before[y])
+    moved = np.flatnonzero(least != np.arange(len(roots)))
+    return pa.table({"a": roots[moved], "b": roots[least[moved]]})
+
+
+def block_links(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups of each crowd, from comparing all documents outside its largest group with all others."""
+    parts = lambda size: F.ceil(F.col(size) / BLOCK_RUNS).cast("int")
+    part = lambda seed, n: F.pmod(F.xxhash64("doc_id", F.lit(seed)), n).cast("int")
+    whole, others = parts("whole"), parts("others")
+    down = F.transform(F.sequence(F.lit(0), others - 1), lambda i: i * whole + part(1, whole))
+    across = F.transform(F.sequence(F.lit(0), whole - 1), lambda i: part(2, others) * whole + i)
+    cells = F.when(F.col("root") == F.col("main"), down).otherwise(F.array_union(down, across))
+    return (
+        crowd.select("place", "doc_id", "root", F.explode(cells).alias("cell"))
+        .join(sets.withColumnRenamed("runs", "set").hint("merge"), "doc_id")
+        .groupBy("place", "cell").applyInArrow(link_block, "a bigint, b bigint")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): per document its number of word runs and its group's smallest id."""
     docs = docs.select("doc_id", "text")
     signed = staged(docs.mapInArrow(sign, SIGNATURES), "signatures")
     alike = staged(
         signed.where("n_shingles > 0").groupBy("set1", "set2")
-        .agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("sketch", "trees"), "doc_id").alias("own")),
+        .agg(F.min("doc_id").alias("rep"), F.min("n_shingles").alias("n_shingles"), F.min_by(F.struct("sketch", "trees"), "doc_id").alias("own")),
         "representatives",
     )
-    rows = alike.select(F.col("rep").alias("doc_id"), "own.sketch", F.posexplode("own.trees").alias("tree", "path"))
+    rows = alike.select(F.col("rep").alias("doc_id"), "n_shingles", "own.sketch", F.posexplode("own.trees").alias("tree", "path"))
     pairs = staged(
-        rows.repartitionByRange("tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
+        rows.drop("n_shingles").repartitionByRange("tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
         .mapInArrow(neighbours, "a bigint, b bigint, same int").groupBy("a", "b").agg(F.max("same").alias("same")),
         "candidates",
     )
     ends = pairs.union(pairs.select("b", "a", "same"))
     # The number of candidates grows with the corpus, so they are never broadcast, however few there are.
-    involved = ends.select(F.col("a").alias("doc_id")).distinct().hint("merge")
+    crowd = staged(crowds(rows), "crowds")
+    involved = ends.select(F.col("a").alias("doc_id")).union(crowd.select("doc_id")).distinct().hint("merge")
     sets = staged(shingle_sets(docs.join(involved, "doc_id", "left_semi")), "sets")
     best = ends.groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
     first = staged(confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets), "confirmed")
@@ -208,10 +315,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("a", "b", F.coalesce("a_root", "a").alias("a_root"), F.coalesce("b_root", "b").alias("b_root"))
         .where("a_root <> b_root")
     )
-    # Only the roots of groups can still be linked, so the groups found before aren't walked again.
-    merged = components(confirmed(apart, sets).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-    moved = roots.join(merged.toDF("root", "least"), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-    groups = moved.union(merged)
+    links = confirmed(apart, sets).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    groups = staged(merged_groups(roots, links), "groups")
+    open_crowds = staged(divided(crowd, groups), "open-crowds")
+    if not open_crowds.isEmpty():
+        groups = staged(merged_groups(groups, hub_links(open_crowds, first, sets)), "groups")
+        groups = merged_groups(groups, block_links(divided(crowd, groups), sets))
     member = alike.join(groups, alike["rep"] == groups["node"], "left").select(
         "set1", "set2", F.coalesce("root", "rep").alias("component_id")
     )

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from dwellkit.llm.hashing import shingles, word_hashes
-from dwellkit.llm.near_duplicates import components, near_duplicate_groups
+from dwellkit.llm.near_duplicates import components, near_duplicate_groups, shared_runs
 from tests.llm.texts import ODD, frame, lower, sentence, with_extra_columns
 
 
@@ -51,6 +51,40 @@ def test_same_as_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(docs)
 
 
+def changed(rng, base, n):
+    """A made-up copy of a text with ``n`` new words at equal distances."""
+    own, step = list(base), len(base) // n
+    for i in range(n):
+        own[i * step + rng.randrange(step - 5)] = f"new{rng.getrandbits(60)}"
+    return own
+
+
+def test_copies_that_resemble_only_their_original(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(404)]
+    docs = [(i, " ".join(changed(rng, base, 8) if i != 1234 else base)) for i in range(4000)]
+    assert {r.component_id for r in near_duplicate_groups(frame(spark, docs)).collect()} == {0}
+
+
+def test_pairs_hidden_among_texts_with_the_same_boilerplate(spark):
+    rng = random.Random(6)
+    shared = [f"w{i}" for i in range(330)]
+    docs = []
+    for i in range(500):
+        own = shared + [f"own{i}x{j}" for j in range(70)]
+        docs += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(changed(rng, own, 10)))]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, docs)).collect()}
+    assert got == {d: d // 2 * 2 for d, _ in docs}
+
+
+def test_shared_runs_same_as_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, top, 60).astype(np.uint64)) for top in [80] * 40 + [2000] * 60]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    off = ~np.eye(len(sets), dtype=bool)
+    assert np.array_equal(shared_runs(sets)[off], np.array(want)[off])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.root for r in components(frame(spark, links, "a bigint, b bigint")).collect()}
