@@ -4,7 +4,8 @@ Every pair of neighbouring words of a document is joined with the pairs of all
 notice templates. A pair at document position p that stands at offset o of a template
 votes for the diagonal p - o. An unchanged notice puts all its votes on one diagonal. An
 inserted or lost word moves the rest to a neighbouring diagonal, so close diagonals
-are merged before the covered share of the template is judged.
+are merged before the covered share of the template is judged. Many licences share most of their
+wording, so the words in the template's place must also name this licence and no other.
 
 NULL and empty texts have no words and no labels. Rows with the same document id
 count as one document.
@@ -23,16 +24,22 @@ PHRASES = [
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 ]
-#: Longer notices that may differ by a few words: (label, words).
+#: Longer notices that may differ by a few words: (label, words, words that must stand there, words that name another licence).
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("gpl", "licensed under the gnu general public license version 3"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "released under the mit license"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache 2", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "", "not"),
+    (
+        "cc-by", "licensed under a creative commons attribution 4 0 international license", "attribution",
+        "noncommercial commercial noderivatives noderivs derivatives derivs derivative sharealike alike",
+    ),
+    ("gpl", "licensed under the gnu general public license version 3", "general", "lesser library affero"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "", "not documentation"),
+    (
+        "mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "",
+        "not organization font unicode",
+    ),
+    ("mit", "released under the mit license", "mit", ""),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla 2", ""),
 ]
 #: A notice counts if this share of its word pairs is found on diagonals at most SHIFT words apart.
 COVERED = 0.6
@@ -40,9 +47,12 @@ SHIFT = 3
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
-    """(pair, template, label, exact, phrase, offset): one row per word pair of each template."""
-    rows = [(i, label, i < len(PHRASES), text.split()) for i, (label, text) in enumerate(PHRASES + NOTICES)]
-    templates = spark.createDataFrame(rows, "template int, label string, exact boolean, phrase array<string>")
+    """(pair, template, label, exact, phrase, needed, barred, offset): one row per word pair of each template."""
+    notices = [(*phrase, "", "") for phrase in PHRASES] + NOTICES
+    rows = [(i, label, i < len(PHRASES), *(x.split() for x in texts)) for i, (label, *texts) in enumerate(notices)]
+    templates = spark.createDataFrame(
+        rows, "template int, label string, exact boolean, phrase array<string>, needed array<string>, barred array<string>"
+    )
     return templates.select("*", F.explode(F.sequence(F.lit(0), F.size("phrase") - 2)).alias("offset")).withColumn(
         "pair", F.xxhash64(F.get("phrase", F.col("offset")), F.get("phrase", F.col("offset") + 1))
     )
@@ -54,7 +64,8 @@ def diagonal_votes(docs: DataFrame) -> DataFrame:
     # Hash 0 stands for "the document itself": position -1 of every document joins it and carries its length.
     itself = docs.sparkSession.sql(
         "SELECT CAST(NULL AS INT) template, CAST(NULL AS STRING) label, false exact, "
-        "CAST(NULL AS ARRAY<STRING>) phrase, 0 offset, 0L pair"
+        "CAST(NULL AS ARRAY<STRING>) phrase, CAST(NULL AS ARRAY<STRING>) needed, CAST(NULL AS ARRAY<STRING>) barred, "
+        "0 offset, 0L pair"
     )
     pos = F.col("at") - 1
     placed = docs.select("doc_id", words(F.col("text")).alias("words")).select(
@@ -62,7 +73,9 @@ def diagonal_votes(docs: DataFrame) -> DataFrame:
     )
     pair = F.when(F.col("at") == 0, F.lit(0).cast("long")).otherwise(F.xxhash64("word", F.get("words", F.col("at"))))
     diagonal = pos - F.col("offset")
-    here = F.slice("words", F.greatest(diagonal + 1, F.lit(1)), F.greatest(F.size("phrase"), F.lit(1)))
+    here = F.slice("words", F.greatest(diagonal + 1, F.lit(1)), F.greatest(F.size("phrase") + F.least(diagonal, F.lit(0)), F.lit(1)))
+    # One bit per needed word that is absent.
+    absent = F.aggregate("needed", F.lit(0), lambda bits, word: bits * 2 + (~F.array_contains(here, word)).cast("int"))
     return (
         placed.withColumn("pair", pair)
         .join(F.broadcast(pairs.unionByName(itself)), "pair")  # the templates above: about a hundred rows
@@ -70,13 +83,14 @@ def diagonal_votes(docs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("votes"), F.max((diagonal >= 0) & (here == F.col("phrase"))).alias("same"),
             F.min(pos).alias("first"), F.max(pos).alias("last"), F.max(F.size("phrase")).alias("length"),
-            F.max(F.size("words")).alias("n_words"),
+            F.max(F.size("words")).alias("n_words"), F.bit_and(absent).alias("absent"),
+            F.max(F.arrays_overlap(here, "barred")).alias("other"),
         )
     )
 
 
 def notice_spans(votes: DataFrame) -> DataFrame:
-    """Merge neighbouring diagonals and add to each span the share of its template that it covers."""
+    """Merge neighbouring diagonals and judge each span by the share of its template that it covers and the words that name the licence."""
     line = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > SHIFT, F.lit(True)) | F.col("exact")
     return (
@@ -85,12 +99,14 @@ def notice_spans(votes: DataFrame) -> DataFrame:
         .agg(
             F.sum("votes").alias("votes"), F.max("same").alias("same"), F.min("first").alias("first"),
             F.max("last").alias("last"), F.max("length").alias("length"), F.max("n_words").alias("n_words"),
+            F.bit_and("absent").alias("absent"), F.max("other").alias("other"),
         )
         .withColumn("covered", F.least(F.col("votes") / (F.col("length") - 1), F.lit(1.0)))
         .withColumn(
             "found",
             F.when(F.col("exact"), F.col("same")).otherwise(
                 (F.col("covered") >= COVERED) & (F.col("last") - F.col("first") < F.col("length") + 2 * SHIFT)
+                & (F.col("absent") == 0) & ~F.col("other")
             ),
         )
     )
