@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: At most this many labelled documents are used for fitting; each gives at most TRAIN_LINES lines.
+#: At most this many labelled documents are used for fitting; their lines are fitted in stretches of TRAIN_LINES.
 SAMPLE_DOCS = 4000
 TRAIN_LINES = 64
 STEPS = 200
@@ -99,14 +99,19 @@ class LineField:
 
 
 def fit_field(texts: list[str | None], labels: list[int], steps: int = STEPS) -> LineField:
-    """Maximum likelihood with a small penalty, by Adam, over chains cut to TRAIN_LINES lines."""
-    chains = [with_neighbours(line_features(t)[0])[:TRAIN_LINES] for t in texts]
+    """Maximum likelihood with a small penalty, by Adam, over all lines; a long text gives several chains of TRAIN_LINES lines."""
+    chains, y = [], []
+    for text, label in zip(texts, labels):
+        lines = with_neighbours(line_features(text)[0]).astype(np.float32)
+        stretches = [lines[i:i + TRAIN_LINES] for i in range(0, len(lines), TRAIN_LINES)]
+        chains += stretches
+        y += [label] * len(stretches)
     if not chains:
         return LineField(np.zeros(with_neighbours(line_features("")[0]).shape[1]), 0.0)
     longest = max(map(len, chains))
     mask = np.arange(longest) < np.array([[len(chain)] for chain in chains])
-    x = np.vstack(chains).astype(np.float32)  # the lines of all chains, as ``mask`` lists them
-    y, pairs = np.array(labels, dtype=float)[:, None], mask[:, 1:] * mask[:, :-1]
+    x = np.vstack(chains)  # the lines of all chains, as ``mask`` lists them
+    y, pairs = np.array(y, dtype=float)[:, None], mask[:, 1:] * mask[:, :-1]
     w, m, v = np.zeros(x.shape[1] + 1), 0.0, 0.0
     for t in range(1, steps + 1):
         energy, stay = np.zeros(mask.shape), w[-1]
@@ -136,15 +141,12 @@ def logistic_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> tuple
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS) -> tuple[list[str | None], list[int]]:
-    """Texts and labels of at most ``limit`` labelled documents, spread evenly by a hash of their id."""
+    """Whole texts and labels of at most ``limit`` labelled documents, spread evenly by a hash of their id."""
     picked = (
         labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        # Fitting reads TRAIN_LINES lines of a text; the next one is a neighbour of the last.
-        F.substring_index("text", "\n", TRAIN_LINES + 1).alias("text"), "quality"
-    ).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality").collect()
     return [r.text for r in rows], [r.quality for r in rows]
 
 

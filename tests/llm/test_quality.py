@@ -4,7 +4,7 @@ import os
 import numpy as np
 
 from dwellkit.llm.jobs import document_quality
-from dwellkit.llm.quality import fit_field, marginals, score_documents
+from dwellkit.llm.quality import fit_field, labelled_sample, marginals, score_documents
 from tests.llm.texts import ODD, frame, with_extra_columns
 
 
@@ -31,3 +31,11 @@ def test_odd_texts_and_no_labels(spark):
     scores = [r.score for r in score_documents(with_extra_columns(frame(spark, list(enumerate(ODD)))), field).collect()]
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
     assert 0 <= fit_field([], []).score("text") <= 1
+
+
+def test_long_texts_that_are_bad_only_after_many_lines(spark):
+    good, junk = "Some plain words stand here.", "$$$ ### 1234 %%% @@@"  # made up
+    rows = [(i, "\n".join([good] * 70 + [junk if i % 2 else good] * 140)) for i in range(40)]
+    labels = frame(spark, [(i, 1 - i % 2) for i, _ in rows], "doc_id bigint, quality int")
+    field = fit_field(*labelled_sample(frame(spark, rows), labels))
+    assert field.score(rows[0][1]) > 0.9 and field.score(rows[1][1]) < 0.1
