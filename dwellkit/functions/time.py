@@ -1,16 +1,16 @@
 """Event-time parsing and calendar helpers.
 
-Event times arrive as text: ``yyyy-MM-ddTHH:mm:ss`` followed directly by a
-zone. Accepted zones are ``Z``, ``UTC``, ``GMT``, a ``+HH:MM``/``-HH:MM``
-offset, or one of the fixed-offset abbreviations below. Any other text
-(fractional seconds, no zone, an offset without colon, a space for ``T``,
-epoch digits, impossible dates, surrounding spaces) gives NULL.
-
-Spark's own ``z`` pattern letter resolves an abbreviation such as ``EDT`` to
-the region ``America/New_York`` and then applies that region's rules at the
-local time, so ``EDT`` before the daylight-saving switch would read as -05:00.
-An abbreviation names one fixed offset, so the parser maps it explicitly and
-builds the instant arithmetically from the date, time and offset fields.
+Event times arrive as text: ``yyyy-MM-ddTHH:mm:ss`` followed directly by a zone, which is one of
+
+- ``Z``, or ``UTC`` or ``GMT`` alone or before an offset;
+- an offset ``+HH:MM`` or ``-HH:MM``;
+- a region id such as ``America/New_York``;
+- an English short name such as ``EDT`` or ``CET``. It stands for its region, with that region's
+  offset on that date, so ``EST`` and ``EDT`` both mean -05:00 in winter and -04:00 in summer.
+
+A local time that a clock change skips moves forward by the skipped hour; one that occurs twice is
+the first occurrence. Any other text (fractional seconds, no zone, an offset without colon, a
+space for ``T``, epoch digits, impossible dates, lower-case zones, surrounding spaces) gives NULL.
 
 Every helper is independent of ``spark.sql.session.timeZone``.
 """
@@ -18,25 +18,12 @@ Every helper is independent of ``spark.sql.session.timeZone``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zone abbreviations and the fixed UTC offsets they denote.
-ZONE_OFFSETS = {
-    "Z": "+00:00",
-    "UTC": "+00:00",
-    "GMT": "+00:00",
-    "EST": "-05:00",
-    "EDT": "-04:00",
-    "CST": "-06:00",
-    "CDT": "-05:00",
-    "MST": "-07:00",
-    "MDT": "-06:00",
-    "PST": "-08:00",
-    "PDT": "-07:00",
-}
-
 # Every digit of a text mapped to 0, so a shape check is one translate and one compare.
 _DIGITS, _ZEROS = "0123456789", "0000000000"
 _LOCAL_SHAPE = "0000-00-00T00:00:00"
 _OFFSET_SHAPES = ["+00:00", "-00:00"]
+_UTC_NAMES = ["Z", "UTC", "GMT"]
+_LONGEST_OFFSET_MINUTES = 18 * 60
 
 
 def _col(c) -> Column:
@@ -48,35 +35,35 @@ def _int(text: Column, pos: int, length: int) -> Column:
 
 
 def zone_offset(zone: Column) -> Column:
-    """The ``+HH:MM`` offset a zone suffix denotes, or NULL if unknown."""
-    names = F.create_map(*[F.lit(x) for kv in ZONE_OFFSETS.items() for x in kv])
-    numeric = F.when(F.translate(zone, _DIGITS, _ZEROS).isin(*_OFFSET_SHAPES), zone)
-    return F.coalesce(F.try_element_at(names, zone), numeric)
+    """The ``+HH:MM`` offset that a zone suffix states, or NULL if it states none."""
+    after_name = F.when(zone.startswith("UTC") | zone.startswith("GMT"), F.substring(zone, 4, 1 << 16)).otherwise(zone)
+    return F.when(zone.isin(*_UTC_NAMES), F.lit("+00:00")).when(
+        F.translate(after_name, _DIGITS, _ZEROS).isin(*_OFFSET_SHAPES), after_name
+    )
 
 
 def event_time(text) -> Column:
     """Parse event-time text into a TIMESTAMP instant; NULL when unreadable.
 
-    The shape is checked by mapping digits to 0; the local date and time are
-    built with ``try_make_timestamp`` in UTC (NULL for impossible dates) and
-    the zone's offset is subtracted. No pattern parser runs per row.
+    Most texts state an offset. Their shape is checked by mapping digits to 0, and the offset is
+    subtracted from the local time. Only texts that name a zone reach Spark's zone rules.
     """
     text = _col(text)
-    offset = zone_offset(F.substring(text, 20, 1 << 16))
-    local = F.try_make_timestamp(
-        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2),
-        _int(text, 18, 2), F.lit("UTC"),
-    )
+    zone = F.substring(text, 20, 1 << 16)
+    offset = zone_offset(zone)
+    fields = [_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)]
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hh, mm = _int(offset, 2, 2), _int(offset, 5, 2)
-    shift = sign * (hh * 3600 + mm * 60)
-    valid = (
-        (F.translate(F.substring(text, 1, 19), _DIGITS, _ZEROS) == _LOCAL_SHAPE)
-        & (_int(text, 18, 2) < 60)
-        & (hh <= 18)
-        & (mm < 60)
+    utc = F.timestamp_seconds(
+        F.unix_seconds(F.try_make_timestamp(*fields, F.lit("UTC"))) - sign * (hh * 3600 + mm * 60)
+    )
+    is_local = (F.translate(F.substring(text, 1, 19), _DIGITS, _ZEROS) == _LOCAL_SHAPE) & (fields[5] < 60)
+    return F.when(
+        is_local,
+        F.when(offset.isNotNull(), F.when((mm < 60) & (hh * 60 + mm <= _LONGEST_OFFSET_MINUTES), utc))
+        .when(zone.rlike(r"^[A-Z][A-Z0-9]+\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssz")))
+        .when(zone.rlike(r"^[A-Z][^\s]*[a-z]"), F.try_make_timestamp(*fields, zone)),
     )
-    return F.when(valid, F.timestamp_seconds(F.unix_seconds(local) - shift))
 
 
 def epoch_seconds(ts) -> Column:

@@ -7,25 +7,24 @@ tables and compare. The SQL restates the rules directly (window functions,
 check each other.
 """
 
-# Zone suffixes and the fixed offsets they denote, as in dwellkit.functions.time.
-_ZONE_CASE = (
-    "CASE {z} WHEN 'Z' THEN '+00:00' WHEN 'UTC' THEN '+00:00' WHEN 'GMT' THEN '+00:00' "
-    "WHEN 'EST' THEN '-05:00' WHEN 'EDT' THEN '-04:00' WHEN 'CST' THEN '-06:00' WHEN 'CDT' THEN '-05:00' "
-    "WHEN 'MST' THEN '-07:00' WHEN 'MDT' THEN '-06:00' WHEN 'PST' THEN '-08:00' WHEN 'PDT' THEN '-07:00' "
-    "ELSE {z} END"
-)
-_TIME_SHAPE = (
-    "[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
-    "(Z|UTC|GMT|EST|EDT|CST|CDT|MST|MDT|PST|PDT|[+-][0-9]{{2}}:[0-9]{{2}})"
-)
+# A stated offset is read as such. A short name is its region's local time by DuckDB's own zone rules.
+_STATED = "(Z|(UTC|GMT)?[+-][0-9]{2}:[0-9]{2}|UTC|GMT)"
+_REGIONS = {"E": "America/New_York", "C": "America/Chicago", "M": "America/Denver", "P": "America/Los_Angeles"}
+_LOCAL = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def event_time_sql(col: str) -> str:
-    """DuckDB expression parsing event-time text ``col`` into TIMESTAMPTZ, else NULL."""
-    zone = _ZONE_CASE.format(z=f"substr({col}, 20)")
+    """DuckDB expression parsing event-time text ``col`` into TIMESTAMPTZ, else NULL.
+
+    Of the zone names it knows the North American ones, the only ones that the tables hold.
+    """
+    offset = f"CASE WHEN right({col}, 1) IN ('Z', 'C', 'T') THEN '+00:00' ELSE right({col}, 6) END"
+    regions = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _REGIONS.items())
     return (
-        f"CASE WHEN regexp_full_match({col}, '{_TIME_SHAPE.format()}') "
-        f"THEN try_strptime(substr({col}, 1, 19) || {zone}, '%Y-%m-%dT%H:%M:%S%z') END"
+        f"CASE WHEN regexp_full_match({col}, '{_LOCAL}{_STATED}') "
+        f"THEN try_strptime(substr({col}, 1, 19) || {offset}, '%Y-%m-%dT%H:%M:%S%z') "
+        f"WHEN regexp_full_match({col}, '{_LOCAL}[ECMP][SD]T') "
+        f"THEN timezone(CASE substr({col}, 20, 1) {regions} END, try_strptime(substr({col}, 1, 19), '%Y-%m-%dT%H:%M:%S')) END"
     )
 
 

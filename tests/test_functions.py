@@ -21,9 +21,36 @@ UTC = dt.timezone.utc
 PARSE_CASES = [
     ("2018-10-01T13:54:59-04:00", dt.datetime(2018, 10, 1, 17, 54, 59, tzinfo=UTC)),
     ("2018-10-01T13:54:59EDT", dt.datetime(2018, 10, 1, 17, 54, 59, tzinfo=UTC)),
-    # EDT is a fixed -04:00 even on a date before the daylight-saving switch.
-    ("2026-03-01T10:00:00EDT", dt.datetime(2026, 3, 1, 14, 0, 0, tzinfo=UTC)),
-    ("2026-04-01T10:00:00EST", dt.datetime(2026, 4, 1, 15, 0, 0, tzinfo=UTC)),
+    # A short name is its region: -05:00 before the clocks change on 8 March, -04:00 after.
+    ("2026-03-01T10:00:00EDT", dt.datetime(2026, 3, 1, 15, 0, 0, tzinfo=UTC)),
+    ("2026-03-01T10:00:00EST", dt.datetime(2026, 3, 1, 15, 0, 0, tzinfo=UTC)),
+    ("2026-04-01T10:00:00EST", dt.datetime(2026, 4, 1, 14, 0, 0, tzinfo=UTC)),
+    ("2026-07-01T10:00:00CST", dt.datetime(2026, 7, 1, 15, 0, 0, tzinfo=UTC)),
+    ("2026-07-01T10:00:00MST", dt.datetime(2026, 7, 1, 16, 0, 0, tzinfo=UTC)),
+    ("2026-01-01T10:00:00PDT", dt.datetime(2026, 1, 1, 18, 0, 0, tzinfo=UTC)),
+    ("2026-01-01T10:00:00CET", dt.datetime(2026, 1, 1, 9, 0, 0, tzinfo=UTC)),
+    ("2026-07-01T10:00:00CET", dt.datetime(2026, 7, 1, 8, 0, 0, tzinfo=UTC)),
+    ("2026-07-01T10:00:00America/New_York", dt.datetime(2026, 7, 1, 14, 0, 0, tzinfo=UTC)),
+    ("2026-01-01T10:00:00Asia/Kolkata", dt.datetime(2026, 1, 1, 4, 30, 0, tzinfo=UTC)),
+    ("2026-01-01T10:00:00UTC+02:00", dt.datetime(2026, 1, 1, 8, 0, 0, tzinfo=UTC)),
+    ("2026-01-01T10:00:00GMT-05:30", dt.datetime(2026, 1, 1, 15, 30, 0, tzinfo=UTC)),
+    # Skipped by the change on 8 March: an hour later, 03:30 at -04:00.
+    ("2026-03-08T02:30:00EST", dt.datetime(2026, 3, 8, 7, 30, 0, tzinfo=UTC)),
+    ("2026-03-08T02:30:00America/New_York", dt.datetime(2026, 3, 8, 7, 30, 0, tzinfo=UTC)),
+    # Occurs twice on 1 November: the first time is at -04:00.
+    ("2026-11-01T01:30:00EST", dt.datetime(2026, 11, 1, 5, 30, 0, tzinfo=UTC)),
+    ("2026-11-01T01:30:00America/New_York", dt.datetime(2026, 11, 1, 5, 30, 0, tzinfo=UTC)),
+    ("2026-01-01T10:00:00edt", None),
+    ("2026-01-01T10:00:00utc", None),
+    ("2026-01-01T10:00:00america/new_york", None),
+    ("2026-01-01T10:00:00AMERICA/NEW_YORK", None),
+    ("2026-01-01T10:00:00UTC+2", None),
+    ("2026-01-01T10:00:00+18:30", None),
+    ("2026-01-01T10:00:00EDT ", None),
+    ("2026-01-01T10:00:00 America/New_York", None),
+    ("2026-01-01T10:00:00America/New_York ", None),
+    ("2026-02-30T10:00:00EST", None),
+    ("2026-02-30T10:00:00America/New_York", None),
     ("2018-10-01T13:54:59Z", dt.datetime(2018, 10, 1, 13, 54, 59, tzinfo=UTC)),
     ("2018-10-01T13:54:59UTC", dt.datetime(2018, 10, 1, 13, 54, 59, tzinfo=UTC)),
     ("2018-10-01T13:54:59+00:00", dt.datetime(2018, 10, 1, 13, 54, 59, tzinfo=UTC)),
