@@ -38,6 +38,25 @@ def is_well_formed_user_id(user_id="user_id") -> Column:
     return F.coalesce(_col(user_id).rlike(r"^[0-9a-f]{64}\z"), F.lit(False))
 
 
+# Every character with the Unicode property White_Space.
+_WHITE_SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+
+
+def _fold_letter(c: Column) -> Column:
+    """Full case folding of one character: lower case by way of upper case, so that ``ß`` becomes ``ss``.
+
+    Two exceptions: the dotless i folds to itself, and Cherokee folds to its upper case. The
+    ``concat`` keeps the optimizer from reducing ``lower(upper(c))`` to ``lower(c)``.
+    """
+    return (
+        F.when(c == "\u0131", c)
+        .when(c.between("\u13a0", "\u13ff") | c.between("\uab70", "\uabbf"), F.upper(c))
+        .otherwise(F.lower(F.concat(F.upper(c), F.lit(""))))
+    )
+
+
 def fold_user_id(user_id="user_id") -> Column:
-    """Trim surrounding white space and lower-case letters; keep all else."""
-    return F.lower(F.regexp_replace(_col(user_id), r"^\s+|\s+$", ""))
+    """Cut white space at both ends and fold case, alike in every language; keep all else."""
+    trimmed = F.regexp_replace(_col(user_id), f"^{_WHITE_SPACE}+|{_WHITE_SPACE}+\\z", "")
+    folded = F.array_join(F.transform(F.split(trimmed, ""), _fold_letter), "")
+    return F.when(F.length(trimmed) == F.octet_length(trimmed), F.lower(trimmed)).otherwise(folded)

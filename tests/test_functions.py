@@ -140,3 +140,15 @@ def test_tick_start(spark):
     ts = dt.datetime(2026, 3, 1, 0, 0, 19, 999999, tzinfo=UTC)
     got = spark.createDataFrame([(ts,)], "t timestamp").select(tick_start("t")).first()[0]
     assert got.replace(tzinfo=UTC) == dt.datetime(2026, 3, 1, 0, 0, 10, tzinfo=UTC)
+
+
+def test_folded_user_ids(spark):
+    cases = [
+        ("\u00a0\u2003ABC\u3000\n", "abc"), ("Stra\u00dfe", "strasse"), ("STRASSE", "strasse"), ("\u00c9t\u00c9", "\u00e9t\u00e9"),
+        ("\u200bA\u200b", "\u200ba\u200b"), ("\u0394\u039f\u03a3", "\u03b4\u03bf\u03c3"), ("\u03b4\u03bf\u03c2", "\u03b4\u03bf\u03c3"),
+        ("\u0131I", "\u0131i"), ("\uab70", "\u13a0"), ("a  B", "a  b"), ("", ""), (None, None),
+    ]
+    df = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(cases)], "i int, u string")
+    got = [r.f for r in df.select("i", fold_user_id("u").alias("f")).orderBy("i").collect()]
+    assert got == [want for _, want in cases]
+    assert all(want is None or want == u.strip("\u00a0\u2003\u3000\n").casefold() for u, want in cases)
