@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellkit.llm import (
@@ -17,8 +17,11 @@ from dwellkit.llm import (
     pieces,
     quality,
     repeated_text,
+    source_mix,
+    subvector_clusters,
     vector_tree,
 )
+from dwellkit.llm.common import staged
 from dwellkit.sources.tables import read_table
 
 
@@ -111,3 +114,40 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         context_tree.unigram_scores(docs, training).join(context_tree.tree_scores(docs, tree), "doc_id")
         .select("doc_id", (~training).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )
+
+
+def centroid_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's cluster after five rounds around 40 centroids, on a grid of 1/256."""
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read_table(spark, base_dir, "embeddings").where(finite).select("vec_id", grid.alias("grid"))
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = staged(subvector_clusters.cluster_vectors(vectors, "grid", order, 64), "clusters")
+    # One row for each centroid.
+    sums = found.groupBy(F.col("cluster").alias("of")).agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(sums), F.col("cluster") == F.col("of")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    return source_mix.mix(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def run_summary(found: DataFrame) -> DataFrame:
+    """Digests of the word runs that ``periodic_runs`` finds, with the longest run of each document."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period AS exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
