@@ -64,6 +64,41 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``; empty if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name only when complete."""
+    fs, jpath = _fs(spark, path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(draft, jpath) and not fs.exists(jpath):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller wrote in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 class VersionedTable:
     """A table whose every publish is a new, complete version folder."""
 
@@ -71,6 +106,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._own: set[int] = set()
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:020d}"
@@ -105,8 +141,16 @@ class VersionedTable:
         df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             self._version_path(version)
         )
+        self._own.add(version)
         return version
 
+    def expire(self) -> None:
+        """Delete the versions that this object wrote, but for the latest complete one."""
+        old = self._own - {self.latest_version()}
+        for version in old:
+            delete_dir(self.spark, self._version_path(version))
+        self._own -= old
+
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the latest complete one; empty if none yet."""
         if version is None:
@@ -132,5 +176,5 @@ def select_versioned(table: "VersionedTable", filter_values) -> DataFrame:
     return table.read()
 
 
-__all__ = ["UnknownSelector", "VersionedTable", "list_dirs", "new_run_dir", "path_exists", "select_versioned",
-           "work_root"]
+__all__ = ["UnknownSelector", "VersionedTable", "delete_dir", "list_dirs", "list_files", "new_run_dir", "path_exists",
+           "read_text", "select_versioned", "work_root", "write_text"]
