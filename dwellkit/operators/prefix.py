@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellkit.sources.versioned import work_root
+
 
 def running_sum(df: DataFrame, value, order, bucket: Column, out, partition=(),
                 inclusive: bool = True) -> DataFrame:
@@ -120,18 +122,26 @@ def next_value(df: DataFrame, order: str, bucket: Column, out: str, partition=()
     return joined.withColumn(out, F.coalesce("_next", "_following")).drop("_bucket", "_next", "_following")
 
 
+def ranged(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with its range number ``part``: ranges follow ``order`` and hold about as many rows each.
+
+    The rows are written to the checkpoint folder, so the numbers stay the same in all later steps.
+    """
+    work_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+
+
 def counts_up_to(points: DataFrame, time: str, queries: DataFrame, query_time: str, query_id,
-                 inclusive, weight: str | None = None, bucket_micros: int = 3_600_000_000,
-                 out: str = "count") -> DataFrame:
+                 inclusive, weight: str | None = None, out: str = "count") -> DataFrame:
     """For each query row, the total weight of ``points`` at or before its
     ``query_time`` (where ``inclusive`` is true) or strictly before it.
 
     ``inclusive`` is a bool or a boolean Column over the query rows. Points
     and queries are merged into one timeline ordered by (time, kind) where a
     strict query sorts before points at the same instant and an inclusive one
-    after them; a two-level running sum then reads each query's count off the
-    timeline. No point is paired with any query, so a busy instant costs
-    nothing extra.
+    after them; a two-level running sum over ranges of equal size then reads each
+    query's count off the timeline. No point is paired with any query, and a busy
+    hour spreads over many ranges.
     """
     query_id = [query_id] if isinstance(query_id, str) else list(query_id)
     id_types = {c: queries.schema[c].dataType for c in query_id}
@@ -146,7 +156,6 @@ def counts_up_to(points: DataFrame, time: str, queries: DataFrame, query_time: s
         F.unix_micros(query_time).alias("_t"), F.when(incl, 2).otherwise(0).alias("_kind"),
         F.lit(0).cast("long").alias("_w"), F.lit(0).cast("long").alias("_tie"), *query_id,
     )
-    line = pts.unionByName(qs)
-    bucket = F.floor(F.col("_t") / F.lit(bucket_micros))
-    summed = running_sum(line, "_w", ["_t", "_kind", "_tie"], bucket, out)
+    line = ranged(pts.unionByName(qs), "_t", "_kind", "_tie", *query_id)
+    summed = running_sum(line, "_w", ["_t", "_kind", "_tie"], F.col("part"), out)
     return summed.where(F.col("_kind") != 1).select(*query_id, out)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.functions import tick_start
-from dwellkit.operators.prefix import counts_up_to
+from dwellkit.operators.asof import as_of
+from dwellkit.operators.prefix import counts_up_to, next_value, ranged, running_sum
 from dwellkit.operators.timeline import report_user_counts
 from dwellkit.sources import read_table
 
 SECOND = 1
 HOUR = 3600
+TICK_MICROS = 10_000_000
 
 
 def refresh_ticks(spark: SparkSession, base_dir: str, every_seconds: int = 10) -> DataFrame:
@@ -72,3 +74,35 @@ def serve_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "requested_at", "selector", "known",
         F.when(F.col("known"), F.coalesce(F.col("users"), F.lit(0))).cast("long").alias("rows_returned"),
     )
+
+
+def report_read_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How old the report was at each successful read, and which stored writes it lacked.
+
+    Every tick with a signal publishes a report at its end, holding all writes stored before that.
+    Writes are counted once, along their store times; a report and a read each look up how many there
+    were by then, so a read costs the same however many writes it lacks.
+    """
+    log = read_table(spark, base_dir, "flyer_events").select("payload_id", F.unix_micros("ingested_at").alias("stored"))
+    instants = ranged(log.distinct().groupBy("stored").agg(F.count("*").alias("writes")), "stored")
+    instants = running_sum(instants, "writes", ["stored"], F.col("part"), "n")
+    instants = next_value(instants.select("stored", "n", "part"), "stored", F.col("part"), "next")
+    first = log.agg(F.min("stored")).first()[0]
+
+    ends = read_table(spark, base_dir, "refresh_signals").select(
+        (F.unix_micros(tick_start("sent_at")) + TICK_MICROS).alias("refreshed")
+    ).distinct()
+    held = as_of(ends, instants, "refreshed", "stored", ["n", "next"], inclusive=False).select(
+        "refreshed", F.coalesce("n", F.lit(0)).alias("held"), F.when(F.col("n").isNull(), F.lit(first)).otherwise(F.col("next")).alias("oldest")
+    )
+    reads = read_table(spark, base_dir, "report_requests").where(F.get("filter", F.lit(0)) == "all").select(
+        "request_id", "requested_at", F.unix_micros("requested_at").alias("at")
+    )
+    served = as_of(reads, held, "at", "refreshed", ["refreshed", "held", "oldest"])
+    known = as_of(served, instants, "at", "stored", ["n"])
+    missing = F.coalesce("n", F.lit(0)) - F.coalesce("held", F.lit(0))
+    oldest = F.when(F.col("refreshed").isNull(), F.lit(first)).otherwise(F.col("oldest"))
+    return known.select(
+        "request_id", "requested_at", F.timestamp_micros("refreshed").alias("refreshed_at"),
+        missing.alias("missing_writes"), F.when(missing > 0, F.timestamp_micros(oldest)).alias("oldest_missing"),
+    )

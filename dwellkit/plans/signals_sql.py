@@ -38,4 +38,14 @@ sized AS (
 SELECT request_id, requested_at, selector, known, CASE WHEN known THEN n END AS rows_returned
 FROM req LEFT JOIN sized USING (request_id)"""
 
-
+REPORT_READ_STALENESS_SQL = """
+WITH writes AS (SELECT DISTINCT payload_id, ingested_at FROM flyer_events),
+refreshes AS (
+  SELECT DISTINCT to_timestamp(floor(epoch_us(sent_at) / 10000000) * 10 + 10) AS refreshed_at FROM refresh_signals),
+reads AS (
+  SELECT request_id, requested_at, (SELECT max(refreshed_at) FROM refreshes WHERE refreshed_at <= requested_at) AS refreshed_at
+  FROM report_requests WHERE filter[1] = 'all')
+SELECT r.request_id, r.requested_at, r.refreshed_at, count(w.ingested_at) AS missing_writes, min(w.ingested_at) AS oldest_missing
+FROM reads r LEFT JOIN writes w
+  ON w.ingested_at <= r.requested_at AND (r.refreshed_at IS NULL OR w.ingested_at >= r.refreshed_at)
+GROUP BY ALL"""
