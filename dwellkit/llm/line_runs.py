@@ -1,10 +1,12 @@
 """Drop lines that many documents repeat, with levelled sorted runs of line hashes.
 
-Each batch of documents adds one sorted run: per line hash, how many documents hold
-the line and the last of them. When a level holds ``fan_out`` runs they are merged into
-one run of the next level, so the number of runs grows with the logarithm of the
-number of batches. A document then keeps what the runs do not mark: all its lines
-but those that enough documents hold and a later document keeps.
+Each batch of documents is matched with the runs so far by a merge join. It then adds a run of its
+own: for each of its lines, how many documents hold it up to now and the last of them. Lines that no
+run holds yet start there. When a level holds ``fan_out`` runs they are merged into one run of the
+next level, so the number of runs grows with the logarithm of the number of batches.
+
+A later batch can make lines of earlier ones repeated, so lines are cut in a last pass, once all
+batches are in: a document loses the lines that enough documents hold and a later one keeps.
 
 A line's key is the line without white space at its ends, with A to Z lower-cased. NULL and
 empty texts are one empty line, which is too short to be dropped. Rows with a NULL
@@ -15,10 +17,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.llm.common import lower_ascii, staged
+from dwellkit.llm.common import broadcast_if_small, lower_ascii, staged
 from dwellkit.sources.versioned import new_run_dir
 
 MIN_CHARS = 20
@@ -50,18 +52,28 @@ class LineRuns:
 
     def _merge(self, paths: list[str]) -> DataFrame:
         runs = reduce(DataFrame.unionAll, [self.spark.read.schema(RUN_SCHEMA).parquet(p) for p in paths])
-        return runs.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
+        # Counts only grow, so the largest is the latest.
+        return runs.groupBy("h1", "h2").agg(F.max("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
+
+    def _all(self) -> DataFrame | None:
+        paths = [p for level in self.levels for p in level]
+        return self._merge(paths) if paths else None
 
     def add(self, lines: DataFrame) -> None:
-        """Add one batch of (doc_id, h1, h2) as a run; no document may come in two batches."""
-        self._write(
-            lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last_doc")), 0
-        )
+        """Match one batch of (doc_id, h1, h2) with the runs and add its own; no document may come in two batches."""
+        own = lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last_doc"))
+        known = self._all()
+        if known is not None:
+            known = known.select("h1", "h2", F.col("docs").alias("before"), F.col("last_doc").alias("last_before"))
+            own = own.join(known.hint("merge"), ["h1", "h2"], "left").select(
+                "h1", "h2", (F.col("docs") + F.coalesce("before", F.lit(0))).alias("docs"),
+                F.greatest("last_doc", "last_before").alias("last_doc"),
+            )
+        self._write(own, 0)
 
     def repeated(self, min_docs: int = MIN_DOCS) -> DataFrame:
         """(h1, h2, last_doc) of the lines that at least ``min_docs`` documents of all batches hold."""
-        paths = [p for level in self.levels for p in level]
-        return self._merge(paths).where(F.col("docs") >= min_docs).drop("docs")
+        return self._all().where(F.col("docs") >= min_docs).drop("docs")
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -85,18 +97,25 @@ def drop_repeated_lines(
     runs = LineRuns(spark, new_run_dir(spark, "line-runs"))
     for i in range(batches):
         runs.add(lines.where(F.col("part") == i))
+    repeated = broadcast_if_small(staged(runs.repeated(min_docs), "repeated-lines"))
     dropped = (
-        lines.join(runs.repeated(min_docs), ["h1", "h2"])
+        lines.join(repeated, ["h1", "h2"])
         .where(F.col("doc_id") < F.col("last_doc"))
-        .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("pos").alias("cut"))
+        .groupBy(F.col("doc_id").alias("cut_id")).agg(F.array_sort(F.collect_set("pos")).alias("cut"))
+    )
+    # Texts are split once, below the join; the lines between two cuts are then taken as slices.
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    each = docs.select(F.col("doc_id").alias("id"), others.alias("row"), F.split("text", "\n").alias("each"))
+
+    def between(k: Column) -> Column:
+        start = F.coalesce(F.get("cut", k - 1) + 1, F.lit(0))
+        return F.slice("each", start + 1, F.coalesce(F.get("cut", k), F.size("each")) - start)
+
+    kept = F.when(F.col("cut").isNull(), F.col("each")).otherwise(
+        F.flatten(F.transform(F.sequence(F.lit(0), F.size("cut")), between))
     )
-    cut = dropped["cut"]
-    each = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(each) - 1), cut)
-    rest = F.array_join(F.transform(left, lambda i: F.get(each, i)), "\n")
-    return docs.join(dropped, docs["doc_id"] == dropped["cut_id"], "left").select(
-        *[F.when(cut.isNull(), docs["text"]).otherwise(rest).alias("text") if c == "text" else docs[c]
-          for c in docs.columns],
-        F.size(each).cast("long").alias("n_lines"),
-        F.coalesce(F.size(cut), F.lit(0)).cast("long").alias("n_dropped"),
+    return each.join(dropped, F.col("id") == F.col("cut_id"), "left").select(
+        *[F.array_join(kept, "\n").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+        F.when(F.col("each").isNull(), 1).otherwise(F.size("each")).cast("long").alias("n_lines"),
+        F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).cast("long").alias("n_dropped"),
     )
