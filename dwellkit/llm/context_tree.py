@@ -1,17 +1,19 @@
-"""Score texts with context-tree weighting over bytes.
+"""Score texts with context-tree weighting over bytes, and with a word model to compare.
 
 A byte is coded as eight binary decisions. Each decision has a Krichevsky-Trofimov estimate
 in every context, from no byte before it up to DEPTH bytes. The tree weighs all
 depths for each decision: a context's own estimate and those of its longer contexts
-share the weight according to how well each codes the training texts. The counts behind this are those of all
-runs of DEPTH + 1 bytes in the training texts, summed by Spark.
+share the weight according to how well each codes the training texts. Where a text leaves the contexts
+that occur in training, the last of them takes the remaining weight, so probabilities sum to one.
 
-The finished tree has a fixed size: of each depth it keeps the commonest GRAMS runs. What is
-dropped still counts in the shorter contexts. A text's path ends at the longest context that
-is kept, whose estimate takes the remaining weight, so probabilities sum to one.
+Nothing is capped, and no task holds the model. Its counts are a table with one row for each run of
+DEPTH + 1 bytes in the texts. Contexts that end in the same TOP + 1 bytes form a part of the tree of bounded
+size, and parts are weighed apart; only what lies above them, at most 256 ** TOP contexts, is
+weighed on the driver and sent to the tasks. Texts come in blocks. The distinct runs and words
+of each block are looked up by a join, and the values come back to the block's texts.
 
-``unigram_scores`` gives a word model to compare with. NULL is treated as the empty text.
-Every text ends with an end mark, which is scored too.
+NULL is treated as the empty text. Every text ends with an end mark, which is scored too. Rows with
+NULL or repeated ids are scored like others; rows whose ``training`` is NULL are not trained on.
 """
 
 from __future__ import annotations
@@ -26,13 +28,21 @@ from pyspark.sql import functions as F
 
 from dwellkit.llm.common import staged
 from dwellkit.llm.hashing import word_hashes
-from dwellkit.llm.near_duplicates import chunks
 
 DEPTH = 5
-GRAMS = 500_000
-#: Bytes of text whose distinct words are looked up together.
-BLOCK_BYTES = 8_000_000
-_SLOTS = 22
+#: Depth of the contexts that are weighed on the driver.
+TOP = 2
+#: Bytes of text whose distinct runs and words are looked up together, and that are worked on at once.
+BLOCK_BYTES = 16_000_000
+STEP_BYTES = 2_000_000
+#: Runs whose part of the tree is weighed at once, beyond whole parts.
+PART_RUNS = 500_000
+
+#: Marks the keys of words; those of byte runs are smaller.
+_WORD = np.uint64(1 << 63)
+
+BLOCKS = "block bigint, ids array<bigint>, texts array<string>, keys array<bigint>, trained array<bigint>"
+SCORES = "doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,28 +57,61 @@ def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return runs[np.arange(int(sizes.sum())) + np.repeat(starts - firsts, sizes)], firsts
 
 
+def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(key of each word, first word of each text and the number of all words)."""
+    words, firsts = word_hashes(texts)
+    return words | _WORD, firsts
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted keys with their summed counts."""
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(run, n) of a partition, added up as far as memory allows."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def steps(texts: list[bytes]) -> Iterator[slice]:
+    """Slices of ``texts`` of about STEP_BYTES each."""
+    begin, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text) + DEPTH + 1
+        if size >= STEP_BYTES:
+            yield slice(begin, i + 1)
+            begin, size = i + 1, 0
+    if size:
+        yield slice(begin, len(texts))
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in blocks, with the distinct keys of each block and how often training texts hold them."""
+    one = lambda x, kind: pa.array([x], pa.list_(kind))
+
+    def block(number: int, rows: list[tuple]) -> pa.RecordBatch:
+        found = []
+        for trained in (True, False):
+            texts = [t for _, t, train in rows if train == trained]
+            for part in steps(texts):
+                for keys in (byte_runs(texts[part])[0], word_keys(texts[part])[0]):
+                    each, counts = np.unique(keys, return_counts=True)
+                    found.append((each, counts * trained))
+        keys, counts = summed(*(np.concatenate(x) for x in zip(*found)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), one([r[0] for r in rows], pa.int64()), one([r[1].decode() for r in rows], pa.string()),
+             one(keys.view(np.int64), pa.int64()), one(counts, pa.int64())],
+            ["block", "ids", "texts", "keys", "trained"],
+        )
+
+    rows, size, number = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
-        for _, texts in chunks(batch):
-            held.append(np.unique(byte_runs(texts)[0], return_counts=True))
-            if sum(len(k) for k, _ in held) > GRAMS:
-                held = [summed(*(np.concatenate(x) for x in zip(*held)))]
-                if len(held[0][0]) > GRAMS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1])], ["run", "n"])
-                    held = []
-    if held:
-        keys, counts = summed(*(np.concatenate(x) for x in zip(*held)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["run", "n"])
+        for doc_id, text, train in zip(*(batch.column(i) for i in range(3))):
+            rows.append((doc_id.as_py(), (text.as_py() or "").encode(), train.as_py()))
+            size += len(rows[-1][1])
+            if size >= BLOCK_BYTES:
+                yield block(number, rows)
+                rows, size, number = [], 0, number + 1
+    if rows:
+        yield block(number, rows)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -78,191 +121,166 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def starts(x: np.ndarray) -> np.ndarray:
-    """Where each run of equal sorted values begins."""
-    return np.flatnonzero(np.append(True, x[1:] != x[:-1]))
-
-
-class ContextTree:
-    """The weighted tree; ``log10`` scores runs of bytes.
-
-    ``nodes[depth][bit]`` holds, for every context of ``depth`` bytes followed by the first
-    ``bit`` bits of the next one, the probability that a 1 follows if the path ends there.
-    """
-
-    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]]):
-        """``grams`` holds (runs, counts) of depth 0 (single bytes) to DEPTH, sorted by run."""
-        self.nodes: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in grams]
-        for bit in range(8):
-            keys, totals, codes, estimates, above = [], [], [], [], []
-            for depth, (runs, counts) in enumerate(grams):
-                node = runs >> np.uint64(8 - bit)
-                first = starts(node)
-                n = np.add.reduceat(counts, first)
-                ones = np.add.reduceat(counts * ((runs >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64), first)
-                keys.append(node[first])
-                totals.append(n)
-                estimates.append((ones + 0.5) / (n + 1))
-                codes.append(log_gamma(ones + 0.5) + log_gamma(n - ones + 0.5) - log_gamma(n + 1.0) - np.log(np.pi))
-                shorter = keys[-1] & np.uint64((1 << max(8 * (depth - 1) + bit, 0)) - 1)
-                above.append(np.searchsorted(keys[depth - 1], shorter) if depth else None)
-            # From the longest contexts up: how much a context's own estimate weighs against its longer ones.
-            weighted, own = codes[-1], [None] * len(grams)
-            for depth in range(len(grams) - 2, -1, -1):
-                n = len(keys[depth])
-                kept = np.bincount(above[depth + 1], totals[depth + 1], n)
-                longer = np.bincount(above[depth + 1], weighted, n) + (1 - kept / totals[depth]) * codes[depth]
-                weighted = np.logaddexp(codes[depth], longer) - np.log(2)
-                own[depth] = np.exp(codes[depth] - np.log(2) - weighted)
-            # And down again: the mixture of all depths, should the path end here.
-            mixed, rest = np.zeros(len(keys[0])), np.ones(len(keys[0]))
-            for depth, estimate in enumerate(estimates):
-                if depth:
-                    up, share = above[depth], rest * own[depth - 1]
-                    mixed, rest = (mixed + share * estimates[depth - 1])[up], (rest - share)[up]
-                self.nodes[depth].append((keys[depth], (mixed + rest * estimate).astype(np.float32)))
-        self.runs = grams[-1][0]
-        self.known = np.concatenate([self.mixed(part) for part in np.array_split(self.runs, len(self.runs) // 500_000 + 1)])
-        self.known = self.known.astype(np.float32)
-        self.slots: np.ndarray | None = None
-
-    def mixed(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of each run's last byte after the others, bit by bit."""
-        total = np.zeros(len(runs))
-        for bit in range(8):
-            one, on = np.full(len(runs), 0.5), np.arange(len(runs))
-            for depth, level in enumerate(self.nodes):
-                keys, chance = level[bit]
-                node = (runs[on] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit)
-                at = np.minimum(np.searchsorted(keys, node), len(keys) - 1)
-                kept = keys[at] == node
-                on = on[kept]
-                one[on] = chance[at[kept]]
-            total += np.log10(np.where((runs >> np.uint64(7 - bit)) & np.uint64(1), one, 1 - one))
-        return total
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """Like ``mixed``, with the kept runs of full depth looked up."""
-        last = self.runs
-        slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
-        if self.slots is None:
-            self.slots = np.zeros(1 << _SLOTS, np.int32)
-            self.slots[slot(last)] = np.arange(len(last))
-        at = self.slots[slot(runs)]
-        out, miss = self.known[at].astype(float), np.flatnonzero(last[at] != runs)
-        if len(miss):
-            each, back = np.unique(runs[miss], return_inverse=True)
-            place = np.minimum(np.searchsorted(last, each), len(last) - 1)
-            value, new = self.known[place].astype(float), last[place] != each
-            value[new] = self.mixed(each[new])
-            out[miss] = value[back]
-        return out
-
-
-def fit_tree(docs: DataFrame, size: int = GRAMS) -> ContextTree:
-    """The tree of all texts in ``docs``; Spark counts, and the commonest runs of each depth come to the driver."""
-    counts = staged(docs.select("doc_id", "text").mapInArrow(count_runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")
-    grams = []
-    for depth in range(DEPTH, -1, -1):
-        if depth < DEPTH:
-            shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-            counts = staged(counts.groupBy(shorter.alias("run")).agg(F.sum("n").alias("n")), "byte-runs")
-        least = 1
-        if counts.count() > size:
-            # At most as many rows as there are different counts.
-            by_count = sorted(counts.groupBy("n").count().collect(), reverse=True)
-            more = np.cumsum([r["count"] for r in by_count])
-            least = by_count[max(int((more <= size).sum()) - 1, 0)]["n"]
-        kept = counts.where(F.col("n") >= least).toArrow().sort_by("run")
-        grams.append((kept["run"].to_numpy().astype(np.uint64), kept["n"].to_numpy()))
-    if not len(grams[0][0]):
-        grams = [(np.zeros(1, np.uint64), np.ones(1, np.int64))] * (DEPTH + 1)
-    return ContextTree(grams[::-1])
-
-
-def tree_scores(docs: DataFrame, tree: ContextTree) -> DataFrame:
-    """(doc_id, n_bytes, score): the log10 probability of every whole text and its end; score / n_bytes is its rate."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+def low_bits(x: np.ndarray, bits: int) -> np.ndarray:
+    return x & np.uint64((1 << bits) - 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, texts in chunks(batch):
-                runs, firsts = byte_runs(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(map(len, texts), pa.int64()), pa.array(np.add.reduceat(shared.value.log10(runs), firsts))],
-                    ["doc_id", "n_bytes", "score"],
-                )
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, n_bytes bigint, score double")
+#: For each node: the estimates mixed so far, the weight left for longer contexts, and the chance of a 1 if the path ends.
+Entry = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-BLOCKS = "block bigint, ids array<bigint>, firsts array<int>, tokens array<int>, hashes array<bigint>, trained array<bigint>"
+class Level:
+    """The nodes of one depth for one bit: contexts with the bits of the next byte before it.
 
+    ``n`` and ``ones`` count the decisions there and those for a 1; ``deeper`` is the log
+    probability that the longer contexts give them, None at full depth.
+    """
 
-def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents in blocks: their words as numbers into the block's own list of distinct words."""
-    one = lambda x, kind: pa.array([x], pa.list_(kind))
-    number = TaskContext.get().partitionId() << 32
-
-    def block(rows: list[tuple[int, bytes, bool]]) -> pa.RecordBatch:
-        ids, texts, trains = zip(*rows)
-        words, firsts = word_hashes(list(texts))
-        each, tokens = np.unique(words, return_inverse=True)
-        trained = np.bincount(tokens[np.repeat(np.array(trains), np.diff(firsts))], minlength=len(each))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number]), one(ids, pa.int64()), one(firsts, pa.int32()), one(tokens, pa.int32()),
-             one(each.view(np.int64), pa.int64()), one(trained, pa.int64())],
-            ["block", "ids", "firsts", "tokens", "hashes", "trained"],
-        )
-
-    rows, size = [], 0
+    def __init__(self, keys: np.ndarray, n: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None):
+        self.keys, self.n, self.ones, self.estimate = keys, n, ones, (ones + 0.5) / (n + 1)
+        own = log_gamma(ones + 0.5) + log_gamma(n - ones + 0.5) - log_gamma(n + 1.0) - np.log(np.pi)
+        self.weighted = own if deeper is None else np.logaddexp(own, deeper) - np.log(2)
+        self.own = np.ones(len(n)) if deeper is None else np.exp(own - np.log(2) - self.weighted)
+
+    def shorter(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes one byte of context above, whose keys have ``bits`` bits, and the place of each node's own."""
+        return np.unique(low_bits(self.keys, bits), return_inverse=True)
+
+    def above(self, bits: int) -> "Level":
+        """The level above, summed up from this one."""
+        keys, place = self.shorter(bits)
+        return Level(keys, *(np.bincount(place, x, len(keys)) for x in (self.n, self.ones, self.weighted)))
+
+    def passed(self, entry: Entry) -> Entry:
+        """What decisions have gathered after this level, given what they had before; unseen contexts add nothing."""
+        mixed, rest, final = entry
+        final = np.where(self.n > 0, mixed + rest * self.estimate, final)
+        return mixed + rest * self.own * self.estimate, rest * (1 - self.own), final
+
+
+def descend(levels: list[Level], entry: Entry, bits: int) -> Entry:
+    """Pass ``entry``, which belongs to the nodes of the first level, through all levels; keys of the first have ``bits`` bits."""
+    entry = levels[0].passed(entry)
+    for i, level in enumerate(levels[1:]):
+        up = np.searchsorted(levels[i].keys, low_bits(level.keys, bits + 8 * i))
+        entry = level.passed(tuple(x[up] for x in entry))
+    return entry
+
+
+def part_levels(runs: np.ndarray, counts: np.ndarray, bit: int) -> tuple[list[Level], np.ndarray]:
+    """Levels TOP + 1 to DEPTH of whole parts of the tree, and each run's place in the last."""
+    keys, place = np.unique(runs >> np.uint64(8 - bit), return_inverse=True)
+    ones = counts * ((runs >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
+    levels = [Level(keys, np.bincount(place, counts, len(keys)), np.bincount(place, ones, len(keys)), None)]
+    for depth in range(DEPTH - 1, TOP, -1):
+        levels.append(levels[-1].above(8 * depth + bit))
+    return levels[::-1], place
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(runs, counts) of whole parts of the tree, from rows (part, run, n) ordered by part."""
+    held: list[np.ndarray] = []
     for batch in batches:
-        for doc_id, text, train in zip(*(batch.column(i) for i in range(3))):
-            rows.append((doc_id.as_py(), (text.as_py() or "").encode(), train.as_py()))
-            size += len(rows[-1][1])
-            if size >= BLOCK_BYTES:
-                yield block(rows)
-                rows, size, number = [], 0, number + 1
-    if rows:
-        yield block(rows)
-
+        held.append(np.array([batch.column(i).to_numpy() for i in range(3)]))
+        if sum(x.shape[1] for x in held) >= PART_RUNS:
+            rows = np.concatenate(held, axis=1)
+            end = np.searchsorted(rows[0], rows[0, -1])
+            if end:
+                yield rows[1, :end].astype(np.uint64), rows[2, :end]
+            held = [rows[:, end:]]
+    if held:
+        rows = np.concatenate(held, axis=1)
+        yield rows[1].astype(np.uint64), rows[2]
 
-def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score): a word model with 0.5 added to each count.
 
-    Word counts are looked up once per block of documents and distinct word, not per word.
+def part_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the parts of the tree add to the contexts of TOP bytes above them."""
+    for runs, counts in parts(batches):
+        for bit in range(8):
+            first = part_levels(runs, counts, bit)[0][0]
+            keys, place = first.shorter(8 * TOP + bit)
+            n, ones, deeper = (np.bincount(place, x, len(keys)) for x in (first.n, first.ones, first.weighted))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), bit)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(ones.astype(np.int64)), pa.array(deeper)],
+                ["bit", "node", "n", "ones", "deeper"],
+            )
+
+
+def run_values(counts: DataFrame) -> DataFrame:
+    """(key, value): the log10 probability of the last byte of each run of ``counts`` after the others."""
+    part = F.expr(f"(key >> 8) & {(1 << 8 * (TOP + 1)) - 1} AS part")
+    runs = counts.where("key >= 0").select(part, "key", "n").repartition("part").sortWithinPartitions("part")
+    tops = runs.mapInArrow(part_tops, "bit bigint, node bigint, n bigint, ones bigint, deeper double").groupBy("bit", "node").agg(
+        *[F.sum(c).alias(c) for c in ("n", "ones", "deeper")]
+    ).toArrow().sort_by([("bit", "ascending"), ("node", "ascending")])
+    bits, nodes, *sums = (tops[c].to_numpy() for c in tops.column_names)
+    entries = []
+    for bit in range(8):
+        own = bits == bit
+        levels = [Level(nodes[own].astype(np.uint64), *(x[own] for x in sums))]
+        for depth in range(TOP - 1, -1, -1):
+            levels.append(levels[-1].above(8 * depth + bit))
+        start = len(levels[-1].keys)
+        entries.append((levels[0].keys, descend(levels[::-1], (np.zeros(start), np.ones(start), np.full(start, 0.5)), bit)))
+    shared = counts.sparkSession.sparkContext.broadcast(entries)
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, counts in parts(batches):
+            total = np.zeros(len(runs))
+            for bit, (keys, entry) in enumerate(shared.value):
+                levels, place = part_levels(runs, counts, bit)
+                up = np.searchsorted(keys, low_bits(levels[0].keys, 8 * TOP + bit))
+                one = descend(levels, tuple(x[up] for x in entry), 8 * (TOP + 1) + bit)[2][place]
+                total += np.log10(np.where((runs >> np.uint64(7 - bit)) & np.uint64(1), one, 1 - one))
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(total)], ["key", "value"])
+
+    return runs.mapInArrow(values, "key bigint, value double")
+
+
+def text_scores(docs: DataFrame, training: Column) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
+
+    ``score`` is the log10 probability of the text and its end under the tree, ``base_score`` that
+    of its words under their counts plus 0.5. Both models learn from the rows where ``training`` holds.
     """
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"))
-    blocks = staged(rows.mapInArrow(word_blocks, BLOCKS), "word-blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("hashes", "trained")).alias("at", "w")).select(
-        "block", "at", F.col("w.hashes").alias("hash"), F.col("w.trained").alias("n")
+    blocks = staged(rows.mapInArrow(text_blocks, BLOCKS), "text-blocks")
+    each = blocks.select("block", F.posexplode(F.arrays_zip("keys", "trained")).alias("at", "k")).select(
+        "block", "at", F.col("k.keys").alias("key"), F.col("k.trained").alias("trained")
     )
-    counts = staged(words.groupBy("hash").agg(F.sum("n").alias("c")), "word-counts")
+    counts = staged(each.groupBy("key").agg(F.sum("trained").alias("n")), "key-counts")
     ends = rows.where("train").count()
-    n, v = counts.select(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    n, v = counts.where("key < 0").select(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n, v = n + ends, v + (ends > 0)
-    found = words.select("block", "at", "hash").join(counts.hint("merge"), "hash").groupBy("block").agg(
-        F.collect_list(F.struct("at", "c")).alias("found")
+    words = counts.where("key < 0").select("key", F.col("n").cast("double").alias("value"))
+    values = staged(run_values(counts).unionAll(words), "key-values")
+    found = staged(
+        each.select("block", "at", "key").join(values.hint("merge"), "key").groupBy("block")
+        .agg(F.collect_list(F.struct("at", "value")).alias("found")).select("block", "found.at", "found.value"),
+        "block-values",
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = lambda c: np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
+        base = lambda c: np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
         for batch in batches:
-            for ids, firsts, tokens, at, c in zip(*(batch.column(i) for i in range(5))):
-                firsts = firsts.values.to_numpy()
-                count = np.zeros(len(at.values) if at.is_valid else 0, np.int64)
-                if len(count):
-                    count[at.values.to_numpy()] = c.values.to_numpy()
-                each = count[tokens.values.to_numpy()]
-                add = lambda x: np.diff(np.append(0, np.cumsum(x))[firsts])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.values, pa.array(np.diff(firsts) + 1, pa.int64()), pa.array(add(each > 0) + int(ends > 0), pa.int64()),
-                     pa.array(add(value(each)) + value(ends), pa.float64())],
-                    ["doc_id", "n_tokens", "n_known", "base_score"],
-                )
+            for ids, texts, keys, at, value in zip(*(batch.column(i) for i in range(5))):
+                keys = keys.values.to_numpy().view(np.uint64)
+                known = np.empty(len(keys))
+                known[at.values.to_numpy()] = value.values.to_numpy()
+                texts = [t.encode() for t in texts.values.to_pylist()]
+                for part in steps(texts):
+                    runs, first_runs = byte_runs(texts[part])
+                    words, first_words = word_keys(texts[part])
+                    counts = known[np.searchsorted(keys, words)]
+                    add = lambda x: np.diff(np.append(0, np.cumsum(x))[first_words])
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.values[part], pa.array([len(t) for t in texts[part]], pa.int64()), pa.array(np.diff(first_words) + 1, pa.int64()),
+                         pa.array(add(counts > 0) + int(ends > 0), pa.int64()), pa.array(add(base(counts)) + base(ends), pa.float64()),
+                         pa.array(np.add.reduceat(known[np.searchsorted(keys, runs)], first_runs))],
+                        ["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"],
+                    )
 
     return (
-        blocks.join(found.hint("merge"), "block", "left").select("ids", "firsts", "tokens", "found.at", "found.c")
-        .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double")
-        .withColumn("train_tokens", F.lit(n).cast("long"))
+        blocks.join(found.hint("merge"), "block").select("ids", "texts", "keys", "at", "value")
+        .mapInArrow(score, SCORES).withColumn("train_tokens", F.lit(n).cast("long"))
     )

@@ -107,12 +107,9 @@ def chat_rendering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's log probability under a context tree and a word model, both trained outside fold 1."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     training = hash_fold(F.col("doc_id")) != 1
-    tree = context_tree.fit_tree(docs.where(training))
-    return (
-        context_tree.unigram_scores(docs, training).join(context_tree.tree_scores(docs, tree), "doc_id")
-        .select("doc_id", (~training).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return context_tree.text_scores(read_table(spark, base_dir, "documents"), training).select(
+        "doc_id", (hash_fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

@@ -4,7 +4,8 @@ import hashlib
 import math
 import random
 
-import pytest
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dwellkit.llm import subvector_clusters
@@ -27,17 +28,24 @@ def plain_clusters(rows, k, rounds):
     return [(i, d) for d, i in assign()], centroids
 
 
-@pytest.mark.parametrize("group_rows", [7, 16_384])
-def test_clusters_equal_the_plain_computation(spark, group_rows, monkeypatch):
+def test_groups_lose_nothing(monkeypatch):
+    vectors = np.random.default_rng(1).integers(-9, 9, (50, 6))
+    table = pa.table([pa.array(range(50)), pa.array(vectors.tolist(), pa.list_(pa.int64()))], ["vec_id", "v"])
+    monkeypatch.setattr(subvector_clusters, "GROUP_ROWS", 7)
+    groups = [subvector_clusters.CodedGroup(b, 0) for b in subvector_clusters._groups(iter(table.to_batches(max_chunksize=20)))]
+    assert [len(g.ids) for g in groups] == [7] * 7 + [1]
+    back = np.concatenate([np.concatenate([s[c] for c, s in g._dictionaries()], axis=1) for g in groups])
+    assert np.array_equal(back, vectors)
+
+
+def test_clusters_equal_the_plain_computation(spark):
     rng = random.Random(3)
     vectors = [[rng.choice([-3, -1, 0, 2, 900]) for _ in range(6)] for _ in range(60)] + [[5] * 6] * 30
     rows = [(i if i else None, v, "x") for i, v in enumerate(vectors)]
     # Made-up odd rows that must be left out.
     odd = [(900, None, "x"), (901, [1, 2], "x"), (902, [1, None, 3, 4, 5, 6], "x"), (903, [], "x")]
     data = spark.createDataFrame(rows + odd, "vec_id long, v array<int>, cluster string").repartition(3)
-    with monkeypatch.context() as m:
-        m.setattr(subvector_clusters, "GROUP_ROWS", group_rows)
-        found = subvector_clusters.cluster_vectors(data, "v", F.col("vec_id"), 6, k=8, rounds=4).collect()
+    found = subvector_clusters.cluster_vectors(data, "v", F.col("vec_id"), 6, k=8, rounds=4).collect()
     known = [(math.inf if i is None else i, v) for i, v, _ in rows]
     want, centroids = plain_clusters(known, 8, 4)
     got = {r.vec_id: (r.cluster, r.distance, r.centroid) for r in found}
