@@ -10,7 +10,7 @@ Nothing is capped, and no task holds the model. Its counts are a table with one
 DEPTH + 1 bytes in the texts. Contexts that end in the same TOP + 1 bytes form a part of the tree of bounded
 size, and parts are weighed apart; only what lies above them, at most 256 ** TOP contexts, is
 weighed on the driver and sent to the tasks. Texts come in blocks. The distinct runs and words
-of each block are looked up by a join, and the values come back to the block's texts.
+of each block go to the slots that hold their values, and the values come back to the block's texts.
 
 NULL is treated as the empty text. Every text ends with an end mark, which is scored too. Rows with
 NULL or repeated ids are scored like others; rows whose ``training`` is NULL are not trained on.
@@ -34,14 +34,20 @@ DEPTH = 5
 TOP = 2
 #: Bytes of text whose distinct runs and words are looked up together, and that are worked on at once.
 BLOCK_BYTES = 16_000_000
-STEP_BYTES = 2_000_000
+STEP_BYTES = 1_000_000
+#: The most bytes of blocks that a worker is sent at once, beyond one row.
+BATCH_BYTES = 4_000_000
 #: Runs whose part of the tree is weighed at once, beyond whole parts.
 PART_RUNS = 500_000
+#: Keys whose values a task holds to answer blocks.
+SLOT_KEYS = 100_000
 
 #: Marks the keys of words; those of byte runs are smaller.
 _WORD = np.uint64(1 << 63)
 
-BLOCKS = "block bigint, ids array<bigint>, texts array<string>, keys array<bigint>, trained array<bigint>"
+#: A block is one row with its keys (piece KEYS), then rows with some of its texts each.
+BLOCKS = "block bigint, piece int, ids array<bigint>, texts array<string>, keys array<bigint>, trained array<bigint>"
+KEYS, VALUES = -2, -1
 SCORES = "doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -84,10 +90,12 @@ def steps(texts: list[bytes]) -> Iterator[slice]:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents in blocks, with the distinct keys of each block and how often training texts hold them."""
-    one = lambda x, kind: pa.array([x], pa.list_(kind))
+    """Documents in blocks, with the steps between the distinct keys of each block and how often training texts hold them."""
+    kinds = [pa.int64(), pa.int32(), *(pa.list_(k) for k in (pa.int64(), pa.string(), pa.int64(), pa.int64()))]
+    names = ["block", "piece", "ids", "texts", "keys", "trained"]
+    row = lambda *values: pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(values, kinds)], names)
 
-    def block(number: int, rows: list[tuple]) -> pa.RecordBatch:
+    def block(number: int, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         found = []
         for trained in (True, False):
             texts = [t for _, t, train in rows if train == trained]
@@ -96,11 +104,10 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     each, counts = np.unique(keys, return_counts=True)
                     found.append((each, counts * trained))
         keys, counts = summed(*(np.concatenate(x) for x in zip(*found)))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number]), one([r[0] for r in rows], pa.int64()), one([r[1].decode() for r in rows], pa.string()),
-             one(keys.view(np.int64), pa.int64()), one(counts, pa.int64())],
-            ["block", "ids", "texts", "keys", "trained"],
-        )
+        yield row(number, KEYS, None, None, widths(keys), counts)
+        texts = [t for _, t, _ in rows]
+        for i, part in enumerate(steps(texts)):
+            yield row(number, i, [r[0] for r in rows[part]], [t.decode() for t in texts[part]], None, None)
 
     rows, size, number = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -108,10 +115,10 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((doc_id.as_py(), (text.as_py() or "").encode(), train.as_py()))
             size += len(rows[-1][1])
             if size >= BLOCK_BYTES:
-                yield block(number, rows)
+                yield from block(number, rows)
                 rows, size, number = [], 0, number + 1
     if rows:
-        yield block(number, rows)
+        yield from block(number, rows)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -237,6 +244,89 @@ def run_values(counts: DataFrame) -> DataFrame:
     return runs.mapInArrow(values, "key bigint, value double")
 
 
+ANSWERS = "slot bigint, block bigint, steps array<bigint>, values array<float>"
+
+
+def widths(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as steps from one to the next, which take less room; their running sum gives them back."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.int64)
+
+
+def key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, trained) for every distinct key of every block."""
+    for batch in batches:
+        for keys, trained in zip(*(batch.column(i) for i in range(2))):
+            yield pa.RecordBatch.from_arrays([pa.array(np.cumsum(keys.values.to_numpy())), trained.values], ["key", "trained"])
+
+
+def in_slots(block: int, keys: np.ndarray, values: np.ndarray | None, limits: np.ndarray) -> pa.RecordBatch:
+    """One row for each slot that holds some of the sorted ``keys``; slots are the ranges between ``limits``."""
+    bounds = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
+    used = np.flatnonzero(np.diff(bounds))
+    offsets = np.append(bounds[used], len(keys)).astype(np.int32)
+    steps = widths(keys)
+    steps[offsets[:-1]] = keys[offsets[:-1]].view(np.int64)
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(steps)), pa.nulls(len(used), pa.list_(pa.float32()))]
+    if values is not None:
+        lists[1] = pa.ListArray.from_arrays(offsets, pa.array(values))
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), block)), *lists], ["slot", "block", "steps", "values"])
+
+
+def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The values that blocks ask for, from rows ordered by slot with those that hold values first."""
+    slot, held, keys, values = None, [], None, None
+    for batch in batches:
+        for row in range(batch.num_rows):
+            here, block = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+            own = np.cumsum(batch.column(2)[row].values.to_numpy()).view(np.uint64)
+            if here != slot:
+                slot, held, keys = here, [], None
+            if block < 0:
+                held.append((own, batch.column(3)[row].values.to_numpy()))
+                continue
+            if keys is None:
+                keys, values = (np.concatenate(x) for x in zip(*held))
+                order = np.argsort(keys)
+                keys, values = keys[order], values[order]
+            found = pa.array([values[np.searchsorted(keys, own)]], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([slot]), found], ["block", "slot", "values"])
+
+
+def looked_up(blocks: DataFrame, values: DataFrame) -> DataFrame:
+    """(block, slot, values): the values of each block's keys, which follow each other slot by slot.
+
+    Keys travel in arrays, one for each block and slot. A slot is a range of about SLOT_KEYS keys, so
+    there are as many as the table needs. Values have single precision.
+    """
+    shares = np.linspace(0, 1, values.count() // SLOT_KEYS + 8)[1:-1]
+    cuts = values.approxQuantile("key", shares.tolist(), 0.01 / len(shares))
+    limits = np.unique(np.array(cuts).astype(np.int64).view(np.uint64))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, keys in zip(*(batch.column(i) for i in range(2))):
+                yield in_slots(block.as_py(), np.cumsum(keys.values.to_numpy()).view(np.uint64), None, limits)
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            size += batch.num_rows
+            if size >= PART_RUNS:
+                yield sorted_slots(held)
+                held, size = [], 0
+        if size:
+            yield sorted_slots(held)
+
+    def sorted_slots(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, own = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(keys)
+        return in_slots(-1, keys[order], own[order].astype(np.float32), limits)
+
+    rows = blocks.select("block", "keys").mapInArrow(ask, ANSWERS).unionAll(values.mapInArrow(hold, ANSWERS))
+    return rows.repartition("slot").sortWithinPartitions("slot", "block").mapInArrow(answers, "block bigint, slot bigint, values array<float>")
+
+
 def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
@@ -244,43 +334,45 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     of its words under their counts plus 0.5. Both models learn from the rows where ``training`` holds.
     """
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"))
-    blocks = staged(rows.mapInArrow(text_blocks, BLOCKS), "text-blocks")
-    each = blocks.select("block", F.posexplode(F.arrays_zip("keys", "trained")).alias("at", "k")).select(
-        "block", "at", F.col("k.keys").alias("key"), F.col("k.trained").alias("trained")
-    )
+    blocks = staged(rows.mapInArrow(text_blocks, BLOCKS), "text-blocks", "zstd")
+    keys = blocks.where(F.col("piece") == KEYS)
+    each = keys.select("keys", "trained").mapInArrow(key_counts, "key bigint, trained bigint")
     counts = staged(each.groupBy("key").agg(F.sum("trained").alias("n")), "key-counts")
     ends = rows.where("train").count()
     n, v = counts.where("key < 0").select(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n, v = n + ends, v + (ends > 0)
     words = counts.where("key < 0").select("key", F.col("n").cast("double").alias("value"))
     values = staged(run_values(counts).unionAll(words), "key-values")
-    found = staged(
-        each.select("block", "at", "key").join(values.hint("merge"), "key").groupBy("block")
-        .agg(F.collect_list(F.struct("at", "value")).alias("found")).select("block", "found.at", "found.value"),
-        "block-values",
-    )
+    found = staged(looked_up(keys, values), "block-values", batch_bytes=BATCH_BYTES).withColumn("piece", F.lit(VALUES))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = lambda c: np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
+        keys, held = None, []
         for batch in batches:
-            for ids, texts, keys, at, value in zip(*(batch.column(i) for i in range(5))):
-                keys = keys.values.to_numpy().view(np.uint64)
-                known = np.empty(len(keys))
-                known[at.values.to_numpy()] = value.values.to_numpy()
-                texts = [t.encode() for t in texts.values.to_pylist()]
-                for part in steps(texts):
-                    runs, first_runs = byte_runs(texts[part])
-                    words, first_words = word_keys(texts[part])
-                    counts = known[np.searchsorted(keys, words)]
+            for piece, ids, texts, widths, values in zip(*(batch.column(i) for i in range(5))):
+                if piece.as_py() == KEYS:
+                    keys, held = np.cumsum(widths.values.to_numpy()).view(np.uint64), []
+                elif piece.as_py() == VALUES:
+                    held.append(values.values.to_numpy())
+                else:
+                    held = [np.concatenate(held)]
+                    known = lambda x: held[0][np.searchsorted(keys, x)].astype(float)
+                    texts = [t.encode() for t in texts.values.to_pylist()]
+                    runs, first_runs = byte_runs(texts)
+                    words, first_words = word_keys(texts)
+                    counts = known(words)
                     add = lambda x: np.diff(np.append(0, np.cumsum(x))[first_words])
                     yield pa.RecordBatch.from_arrays(
-                        [ids.values[part], pa.array([len(t) for t in texts[part]], pa.int64()), pa.array(np.diff(first_words) + 1, pa.int64()),
+                        [ids.values, pa.array([len(t) for t in texts], pa.int64()), pa.array(np.diff(first_words) + 1, pa.int64()),
                          pa.array(add(counts > 0) + int(ends > 0), pa.int64()), pa.array(add(base(counts)) + base(ends), pa.float64()),
-                         pa.array(np.add.reduceat(known[np.searchsorted(keys, runs)], first_runs))],
+                         pa.array(np.add.reduceat(known(runs), first_runs))],
                         ["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"],
                     )
 
-    return (
-        blocks.join(found.hint("merge"), "block").select("ids", "texts", "keys", "at", "value")
+    # A block's keys come first, then their values in the order of slots, then its texts.
+    lines = blocks.drop("trained").unionByName(found, allowMissingColumns=True)
+    scores = (
+        lines.repartition("block").sortWithinPartitions("block", "piece", "slot").select("piece", "ids", "texts", "keys", "values")
         .mapInArrow(score, SCORES).withColumn("train_tokens", F.lit(n).cast("long"))
     )
+    return staged(scores, "text-scores", batch_bytes=BATCH_BYTES)
