@@ -32,13 +32,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near-duplicates, and those without an id."""
+    copies = near_duplicates.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item; those without an id stay."""
     found = decontamination.contamination(docs, read_table(spark, base_dir, "benchmark"))
     return docs.join(found.where("n_hit > 0").select("doc_id").hint("merge"), "doc_id", "left_anti")
 
