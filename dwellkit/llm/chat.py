@@ -56,10 +56,13 @@ def turn_features(turns: DataFrame) -> DataFrame:
 def fit_model(features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(log transitions, log emissions); row 3 of the transitions holds the start of a conversation."""
     known = features.where("marker >= 0").select("conv_id", "turn", "marker", "feature")
-    after = known.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("marker").alias("before"))
+    # Turns that share a number are counted by marker first, so a turn meets at most three rows.
+    turns = known.groupBy("conv_id", "turn", "marker").agg(F.count("*").alias("n"))
+    after = turns.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("marker").alias("before"), F.col("n").alias("ways"))
+    pairs = F.sum(F.col("n") * F.coalesce("ways", F.lit(1))).alias("pairs")
     steps, seen = np.ones((4, 3)), np.full((3, 128), 0.1)
-    for r in known.join(after, ["conv_id", "turn"], "left").groupBy("before", "marker").count().collect():
-        steps[3 if r["before"] is None else r["before"], r["marker"]] += r["count"]
+    for r in turns.join(after, ["conv_id", "turn"], "left").groupBy("before", "marker").agg(pairs).collect():
+        steps[3 if r["before"] is None else r["before"], r["marker"]] += r["pairs"]
     for r in known.groupBy("marker", "feature").count().collect():
         seen[r["marker"], r["feature"]] += r["count"]
     return np.log(steps / steps.sum(axis=1, keepdims=True)), np.log(seen / seen.sum(axis=1, keepdims=True))

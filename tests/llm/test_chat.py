@@ -42,3 +42,11 @@ def test_odd_turns(spark):
     rows = [(None if i % 3 else 1, None if i % 4 == 0 else i, "nobody", t) for i, t in enumerate(ODD)] + [(9, 1, None, "same")] * 2
     assert chat_turns(frame(spark, rows, SCHEMA)).count() == len(rows)
     assert chat_turns(frame(spark, [], SCHEMA)).count() == 0
+
+
+def test_fitting_counts_turns_that_share_a_number(spark):
+    """Each of the 2 earlier turns is followed by each of the 3 later ones; the turns are made up."""
+    rows = [("c", 0, 0, 1)] * 2 + [("c", 1, 1, 2)] * 3 + [("d", 0, 2, 1)]
+    steps, _ = fit_model(spark.createDataFrame(rows, "conv_id string, turn long, marker int, feature int"))
+    odds = np.exp(steps)
+    assert np.allclose(odds[0], np.array([1, 7, 1]) / 9) and np.allclose(odds[3], np.array([3, 1, 2]) / 6)
