@@ -51,3 +51,41 @@ USER_DWELL_TREND_SQL = "WITH daily AS (" + DAILY_REPORT_SNAPSHOTS_SQL + """)
 SELECT a.user_id, a.day, a.avg_time_on_flyer_per_user_hours AS hours, b.avg_time_on_flyer_per_user_hours AS hours_week_before,
        CAST(CAST(hours AS DECIMAL(18, 2)) - CAST(hours_week_before AS DECIMAL(18, 2)) AS DOUBLE) AS change
 FROM daily a JOIN daily b ON a.user_id = b.user_id AND a.day = b.day + 7"""
+
+USER_FLYER_RECOMMENDATIONS_SQL = store_ctes() + """,
+own AS (
+  SELECT DISTINCT user_id, flyer_id FROM store
+  WHERE event = 'flyer_open' AND user_id NOT IN ('null', '') AND flyer_id NOT IN ('null', '')),
+together AS (""" + FLYERS_READ_TOGETHER_SQL + """),
+candidates AS (
+  SELECT o.user_id, t.other_flyer_id AS flyer_id, count(*) AS suggested_by, CAST(sum(t.shared_readers) AS BIGINT) AS strength
+  FROM own o JOIN together t USING (flyer_id)
+  WHERE NOT EXISTS (FROM own x WHERE x.user_id = o.user_id AND x.flyer_id = t.other_flyer_id) GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY suggested_by DESC, strength DESC, flyer_id) AS INT) AS rank,
+       flyer_id, suggested_by, strength
+FROM candidates QUALIFY rank <= 10"""
+
+APP_SESSIONS_SQL = store_ctes() + """,
+timed AS (SELECT *, """ + event_time_sql('"timestamp"') + """ AS moment FROM store WHERE user_id NOT IN ('null', '')),
+marked AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) > INTERVAL 30 MINUTE, true) AS begins
+  FROM timed WHERE moment IS NOT NULL),
+numbered AS (
+  SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_id ORDER BY moment RANGE UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(moment) AS session_start, max(moment) AS session_end, count(*) AS events,
+       count(DISTINCT flyer_id) FILTER (event = 'flyer_open' AND flyer_id NOT IN ('null', '')) AS flyers
+FROM numbered GROUP BY user_id, session"""
+
+FLYER_SHOPPING_FUNNEL_SQL = store_ctes() + """,
+timed AS (
+  SELECT *, """ + event_time_sql('"timestamp"') + """ AS moment FROM store
+  WHERE user_id NOT IN ('null', '') AND flyer_id NOT IN ('null', '')),
+opens AS (SELECT user_id, flyer_id, min(moment) AS moment FROM timed WHERE event = 'flyer_open' AND moment IS NOT NULL GROUP BY 1, 2),
+views AS (
+  SELECT user_id, flyer_id, min(v.moment) AS moment FROM opens o JOIN timed v USING (user_id, flyer_id)
+  WHERE v.event = 'flyer_item_view' AND v.moment >= o.moment GROUP BY 1, 2),
+adds AS (
+  SELECT DISTINCT user_id, flyer_id, true AS added FROM views v JOIN timed a USING (user_id, flyer_id)
+  WHERE a.event = 'shopping_list_add' AND a.moment >= v.moment)
+SELECT flyer_id, count(*) AS openers, count(v.moment) AS viewers, count(added) AS adders
+FROM opens LEFT JOIN views v USING (user_id, flyer_id) LEFT JOIN adds USING (user_id, flyer_id) GROUP BY 1"""

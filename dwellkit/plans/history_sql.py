@@ -79,3 +79,29 @@ SELECT b.payload_id, user_id,
        hours
 FROM diffs JOIN batches b USING (c)
 WHERE was <> present OR (was AND present AND hours IS DISTINCT FROM was_hours)"""
+
+MERCHANT_WEEKLY_RESTATEMENT_SQL = "WITH weeks AS (" + """
+  SELECT CAST(w AS DATE) AS week FROM (
+    SELECT unnest(generate_series(min(d), max(d), INTERVAL 7 DAY)) AS w FROM (
+      SELECT date_trunc('week', timezone('UTC', et)) AS d
+      FROM (SELECT """ + event_time_sql('"timestamp"') + """ AS et FROM flyer_events) WHERE et IS NOT NULL))),
+versions AS (
+  SELECT week, true AS sent, e.* FROM weeks, flyer_events e WHERE ingested_at < timezone('UTC', CAST(week + 7 AS TIMESTAMP))
+  UNION ALL SELECT week, false, e.* FROM weeks, flyer_events e),
+keyed AS (
+  SELECT week, sent, seq, coalesce(user_id, 'null') AS user_id, coalesce(event, 'null') AS event, coalesce(flyer_id, 'null') AS flyer_id,
+         coalesce(merchant_id, 'null') AS merchant_id, """ + event_time_sql('"timestamp"') + """ AS et,
+         coalesce(user_id, 'null') || '_' || coalesce("timestamp", 'null') AS key
+  FROM versions),
+store AS (SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY week, sent, key ORDER BY seq DESC) = 1),
+pairs AS (
+  SELECT week, sent, merchant_id, lead(et) OVER w AS end_time, CAST(epoch(lead(et) OVER w) - epoch(et) AS BIGINT) AS duration
+  FROM store WHERE event IN ('flyer_open', 'flyer_close')
+  WINDOW w AS (PARTITION BY week, sent, user_id, flyer_id ORDER BY et NULLS FIRST, key)),
+sums AS (
+  SELECT merchant_id, week, count(*) FILTER (sent) AS sent_pairs, count(*) FILTER (NOT sent) AS final_pairs,
+         CAST(sum(duration) FILTER (sent) AS BIGINT) AS s, CAST(sum(duration) FILTER (NOT sent) AS BIGINT) AS f
+  FROM pairs WHERE duration IS NOT NULL AND CAST(date_trunc('week', timezone('UTC', end_time)) AS DATE) = week GROUP BY 1, 2)
+SELECT merchant_id, week, sent_pairs, final_pairs, """ + hours_sql("s", "sent_pairs") + " AS sent_hours, " + hours_sql(
+    "f", "final_pairs") + """ AS final_hours
+FROM sums"""

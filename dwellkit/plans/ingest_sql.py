@@ -70,3 +70,25 @@ PAYLOAD_REJECTS_BY_DAY_SQL = "WITH " + _PAYLOADS_CTE + """
 SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, reason, count(*) AS payloads,
        CAST(sum(copies) AS BIGINT) AS copies, max(CAST(length(body) AS INTEGER)) AS max_body_chars
 FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+# An event ends with a brace, so the longest valid beginning that ends with one holds them all.
+RECOVER_TRUNCATED_PAYLOADS_SQL = "WITH " + _PAYLOADS_CTE + """,
+closed AS (
+  SELECT payload_id, received_at, arg_max(substr(body, 1, i + 1) || ']', i) AS arr
+  FROM checked, range(CAST(length(body) AS BIGINT)) r(i)
+  WHERE reason = 'invalid_json' AND regexp_matches(body, '^\\s*\\[') AND substr(body, i + 1, 1) = '}'
+    AND json_valid(substr(body, 1, i + 1) || ']')
+  GROUP BY 1, 2),
+elems AS (
+  SELECT payload_id, CAST(i AS INTEGER) AS pos, received_at, json_extract(arr, '$[' || i || ']') AS e
+  FROM closed, range(CAST(json_array_length(arr) AS BIGINT)) r(i)),
+texts AS (
+  SELECT payload_id, pos, received_at,
+         coalesce(json_extract_string(e, '$.timestamp'), 'null') AS "timestamp",
+         coalesce(json_extract_string(e, '$.user_id'), 'null') AS user_id,
+         coalesce(json_extract_string(e, '$.event'), 'null') AS event,
+         coalesce(json_extract_string(e, '$.flyer_id'), 'null') AS flyer_id,
+         coalesce(json_extract_string(e, '$.merchant_id'), 'null') AS merchant_id
+  FROM elems WHERE json_type(e) = 'OBJECT')
+SELECT payload_id, pos, received_at, user_id || '_' || "timestamp" AS key, "timestamp", user_id, event, flyer_id, merchant_id
+FROM texts"""
