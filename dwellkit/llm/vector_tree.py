@@ -9,7 +9,7 @@ until TARGET of them are reached.
 Vectors get one more coordinate that makes them all equally long; then the largest inner product
 is also the smallest distance. NULL and zero vectors and those with NULL or non-finite
 components take no part, nor do vectors of another length than most. Crowded leaves are
-searched in blocks of bounded size.
+searched in blocks of bounded size, by their queries in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -25,12 +25,18 @@ from pyspark.sql import functions as F
 
 from dwellkit.llm.common import staged
 
+#: The most vectors that the tree is fitted on.
 SAMPLE = 20_000
+#: Vectors of the sample in a leaf. With finer leaves, a search opens as many more of them for the same recall.
 LEAF = 64
 BRANCHES = 8
 CALIBRATION_QUERIES = 100
 TARGET = 0.98
+#: The most vectors, and about the most queries, that meet in one group.
 BLOCK_ROWS = 4096
+PART_QUERIES = 4096
+#: Queries that are scored at once within a group.
+SCORED_AT_ONCE = 256
 
 
 @dataclass
@@ -103,18 +109,22 @@ def k_means(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 10) -
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` nearest of these rows, itself excepted; ties go to the smaller id."""
+    """Each query's ``k`` nearest of these rows, itself excepted, in no order; ties go to the smaller id."""
     order = np.argsort(ids, kind="stable")
     x, ids = x[order], ids[order]
-    out = []
-    for query_id, scores in zip(query_ids, queries @ x.T):
-        scores[ids == query_id] = -np.inf
-        least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-        top = np.flatnonzero(scores >= least)
-        top = top[np.argsort(-scores[top], kind="stable")][:k]
-        top = top[scores[top] > -np.inf]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[top], "score": scores[top]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    out = [pd.DataFrame({"query_id": query_ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})]
+    for start in range(0, len(queries), SCORED_AT_ONCE):
+        asked = query_ids[start:start + SCORED_AT_ONCE]
+        scores = queries[start:start + SCORED_AT_ONCE] @ x.T
+        scores[asked[:, None] == ids] = -np.inf
+        taken = scores > -np.inf
+        if len(ids) > k:
+            least = np.partition(scores, -k, axis=1)[:, -k, None]
+            above, level = scores > least, scores == least
+            taken &= above | (level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+        query, row = np.nonzero(taken)
+        out.append(pd.DataFrame({"query_id": asked[query], "vec_id": ids[row], "score": scores[query, row]}))
+    return pd.concat(out)
 
 
 def matrix(column: pd.Series) -> np.ndarray:
@@ -163,22 +173,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                     if n >= visits and rows > k:
                         break
                     rows += sizes.get(leaf, 0)
-                    out += [(query_id, query, leaf, b) for b in range(-(-sizes.get(leaf, 0) // BLOCK_ROWS))]
-            yield pd.DataFrame(out, columns=["query_id", "query", "leaf", "block"])
+                    if leaf in sizes:
+                        out.append((query_id, leaf))
+            yield pd.DataFrame(out, columns=["query_id", "leaf"])
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best(matrix(asked["query"]), asked["query_id"].to_numpy(), matrix(rows["embedding"]), rows["vec_id"].to_numpy(), k)
 
-    asked = index.where("is_query").select("vec_id", "embedding").mapInPandas(
-        route, "query_id bigint, query array<double>, leaf int, block int"
-    )
-    blocks = spark.createDataFrame([(leaf, -(-n // BLOCK_ROWS)) for leaf, n in sizes.items()], "leaf int, blocks int")
-    filed = index.join(F.broadcast(blocks), "leaf").withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    )
-    found = asked.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block")).applyInPandas(search, FOUND)
+    queries = index.where("is_query").select("vec_id", "embedding")
+    routes = staged(queries.mapInPandas(route, "query_id bigint, leaf int"), "routes")
+    asked = dict(routes.groupBy("leaf").count().collect())  # at most as many as the tree has leaves
+    dealt = F.broadcast(spark.createDataFrame(
+        [(leaf, -(-n // BLOCK_ROWS), -(-asked[leaf] // PART_QUERIES)) for leaf, n in sizes.items() if leaf in asked],
+        "leaf int, blocks int, parts int",
+    ))
+
+    def one_of(number: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(number)).cast("int")
+
+    def each_of(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    # Every part of a leaf's queries meets every block of its vectors.
+    asking = routes.join(queries.withColumnRenamed("embedding", "query"), F.col("query_id") == F.col("vec_id")).join(dealt, "leaf")
+    asking = asking.select("leaf", "query_id", "query", one_of("parts").alias("part"), each_of("blocks").alias("block"))
+    filed = index.join(dealt, "leaf").select("leaf", "vec_id", "embedding", one_of("blocks").alias("block"), each_of("parts").alias("part"))
+    group = ["leaf", "block", "part"]
+    found = asking.groupBy(*group).cogroup(filed.groupBy(*group)).applyInPandas(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -1,7 +1,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from dwellkit.llm.vector_tree import nearest
+from dwellkit.llm import vector_tree
+from dwellkit.llm.vector_tree import best, nearest
 from tests.llm.texts import frame
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -40,3 +41,22 @@ def test_few_and_odd_vectors(spark):
     got = results(nearest(frame(spark, rows, SCHEMA), F.col("vec_id") % 20 == 0))
     assert got == {0: [1, 2, 20], 20: [1, 2, 0]}
     assert nearest(frame(spark, [], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_best_of_a_block_with_ties():
+    rng = np.random.default_rng(4)
+    x, ids = rng.integers(-1, 2, (300, 3)).astype(float), rng.permutation(300)
+    for k in (1, 20, 299, 400):
+        got = best(x, ids, x, ids, k)
+        for i, q in zip(ids, x):
+            want = sorted((-s, j) for j, s in zip(ids, x @ q) if j != i)[:k]
+            mine = got[got["query_id"] == i]
+            assert sorted(zip(-mine["score"], mine["vec_id"])) == want
+
+
+def test_crowded_leaves_in_blocks_and_parts(spark, monkeypatch):
+    """A leaf full of copies is searched block by block and asked part by part, with the same result."""
+    monkeypatch.setattr(vector_tree, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_tree, "PART_QUERIES", 4)
+    rows = [(i, [1.0, 3.0] if i % 3 else [i % 7 + 1.0, -1.0]) for i in range(600)]
+    assert results(nearest(frame(spark, rows, SCHEMA), F.col("vec_id") % 20 == 0)) == brute(rows, 20)
