@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellkit.llm.common import broadcast_if_small, staged, words
+from dwellkit.llm.common import BROADCAST_ROWS, broadcast_if_small, is_small, staged, words
 
 #: Words in a phrase, and how many of its rarest terms have their lists intersected.
 PHRASE_WORDS = 10
@@ -48,18 +48,23 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return _tokens(docs).join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("n"))
 
 
-def postings(docs: DataFrame, terms: DataFrame, reach: int = PHRASE_WORDS) -> DataFrame:
+def postings(docs: DataFrame, terms: DataFrame, reach: int = PHRASE_WORDS, max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """The index: (term, doc_id, pos, n_words, first, around) for every place of one of ``terms``.
 
     ``around`` holds the words from position ``first`` on, up to ``reach`` - 1 on
     either side. The empty term has one posting per document, with the number of words.
+    Up to ``max_broadcast`` terms are sent to the texts. More meet the words in a shuffle, for which
+    each word takes only the words around it along, never its text.
     """
-    wanted = broadcast_if_small(terms.select("term").union(terms.sparkSession.sql("SELECT '' AS term")))
+    wanted = terms.select("term").union(terms.sparkSession.sql("SELECT '' AS term"))
     first = F.greatest(F.col("pos") - (reach - 1), F.lit(1))
-    return _tokens(docs).join(wanted, "term").select(
+    columns = [
         "term", "doc_id", "pos", F.size("words").alias("n_words"), first.alias("first"),
         F.when(F.col("pos") > 0, F.slice("words", first, 2 * reach - 1)).alias("around"),
-    )
+    ]
+    if is_small(wanted, max_broadcast):
+        return _tokens(docs).join(F.broadcast(wanted), "term").select(*columns)
+    return _tokens(docs).select(*columns).join(wanted, "term")
 
 
 def rarest_terms(phrases: DataFrame, counts: DataFrame, keep: int = RARE_TERMS) -> DataFrame:

@@ -47,3 +47,16 @@ def test_proximity(spark):
     found = {(r.doc_id, r.group_id) for r in proximity_matches(index, groups, 6).collect()}
     assert found == {(1, 7), (3, 7), (1, 8), (2, 8), (3, 8)}
     assert not [r for r in proximity_matches(index, groups, 4).collect() if r.group_id == 7 and r.doc_id == 3]
+
+
+def test_many_terms_give_the_same_index_without_shuffling_texts(spark):
+    docs = frame(spark, corpus(2, 20, [ITEMS[0][1]]))
+    terms = frame(spark, [(w,) for w in sorted(set(words(ITEMS[0][1])))], "term string")
+    few, many = postings(docs, terms), postings(docs, terms, max_broadcast=0)
+    rows = lambda df: sorted(map(repr, df.select("term", "doc_id", "pos", "n_words", "first", "around").collect()))
+    assert rows(few) == rows(many) and few.count() > 20
+    plan = many._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    shuffled = plan.children().apply(0).output().mkString(" ").split()
+    assert sorted(name.split("#")[0] for name in shuffled) == ["around", "doc_id", "first", "n_words", "pos", "term"]
