@@ -26,29 +26,47 @@ PHRASES = [
 ]
 #: Longer notices that may differ by a few words: (label, words, words that must stand there, words that name another licence).
 NOTICES = [
+    ("agpl", "gnu affero general public license version 3", "affero", ""),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache 2", ""),
+    ("apache-2.0", "apache license version 2 0 january 2004", "apache 2", ""),
+    ("artistic-2.0", "artistic license version 2 0", "artistic 2", ""),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "", "not"),
     (
         "cc-by", "licensed under a creative commons attribution 4 0 international license", "attribution",
         "noncommercial commercial noderivatives noderivs derivatives derivs derivative sharealike alike",
     ),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international", "attribution noncommercial", "noderivatives noderivs sharealike"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives 4 0 international", "noncommercial noderivatives", ""),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike 4 0 international", "noncommercial sharealike", ""),
+    ("cc-by-nd", "creative commons attribution noderivatives 4 0 international", "attribution noderivatives", "noncommercial"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international", "attribution sharealike", "noncommercial"),
+    ("cc0", "cc0 1 0 universal", "cc0", ""),
+    ("cddl", "common development and distribution license", "development distribution", ""),
+    ("ecl-2.0", "educational community license version 2 0", "educational 2", ""),
+    ("epl-2.0", "eclipse public license version 2 0", "eclipse 2", ""),
     ("gpl", "licensed under the gnu general public license version 3", "general", "lesser library affero"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "", "not documentation"),
+    ("lgpl", "gnu lesser general public license version", "lesser", ""),
     (
         "mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "",
         "not organization font unicode",
     ),
     ("mit", "released under the mit license", "mit", ""),
+    ("mit", "mit license copyright c", "mit license", ""),
+    ("mpl-2.0", "mozilla public license version 2 0", "mozilla 2", ""),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla 2", ""),
+    ("ofl-1.1", "sil open font license version 1 1", "sil font", ""),
+    ("unlicense", "free and unencumbered software released into the public domain", "unencumbered", ""),
+    ("zlib", "will the authors be held liable for any damages arising", "authors liable", ""),
 ]
 #: A notice counts if this share of its word pairs is found on diagonals at most SHIFT words apart.
 COVERED = 0.6
 SHIFT = 3
 
 
-def template_pairs(spark: SparkSession) -> DataFrame:
+def template_pairs(spark: SparkSession, more_notices=()) -> DataFrame:
     """(pair, template, label, exact, phrase, needed, barred, offset): one row per word pair of each template."""
-    notices = [(*phrase, "", "") for phrase in PHRASES] + NOTICES
+    notices = [(*phrase, "", "") for phrase in PHRASES] + NOTICES + list(more_notices)
     rows = [(i, label, i < len(PHRASES), *(x.split() for x in texts)) for i, (label, *texts) in enumerate(notices)]
     templates = spark.createDataFrame(
         rows, "template int, label string, exact boolean, phrase array<string>, needed array<string>, barred array<string>"
@@ -58,9 +76,9 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     )
 
 
-def diagonal_votes(docs: DataFrame) -> DataFrame:
+def diagonal_votes(docs: DataFrame, more_notices=()) -> DataFrame:
     """(doc_id, template, diagonal, votes, same, n_words, ...), and one row without template per document."""
-    pairs = template_pairs(docs.sparkSession)
+    pairs = template_pairs(docs.sparkSession, more_notices)
     # Hash 0 stands for "the document itself": position -1 of every document joins it and carries its length.
     itself = docs.sparkSession.sql(
         "SELECT CAST(NULL AS INT) template, CAST(NULL AS STRING) label, false exact, "
@@ -78,7 +96,7 @@ def diagonal_votes(docs: DataFrame) -> DataFrame:
     absent = F.aggregate("needed", F.lit(0), lambda bits, word: bits * 2 + (~F.array_contains(here, word)).cast("int"))
     return (
         placed.withColumn("pair", pair)
-        .join(F.broadcast(pairs.unionByName(itself)), "pair")  # the templates above: about a hundred rows
+        .join(F.broadcast(pairs.unionByName(itself)), "pair")  # a few hundred rows: one for each pair of words of a template
         .groupBy("doc_id", "template", "label", "exact", diagonal.alias("diagonal"))
         .agg(
             F.count("*").alias("votes"), F.max((diagonal >= 0) & (here == F.col("phrase"))).alias("same"),
@@ -112,11 +130,14 @@ def notice_spans(votes: DataFrame) -> DataFrame:
     )
 
 
-def license_labels(docs: DataFrame) -> DataFrame:
-    """Per document: words, exact phrases with their first and last start, labels and the best covered share."""
+def license_labels(docs: DataFrame, more_notices=()) -> DataFrame:
+    """Per document: words, exact phrases with their first and last start, labels and the best covered share.
+
+    ``more_notices`` are looked for besides ``NOTICES`` and have the same form.
+    """
     found, exact = F.col("found"), F.col("found") & F.col("exact")
     return (
-        notice_spans(diagonal_votes(docs))
+        notice_spans(diagonal_votes(docs, more_notices))
         .groupBy("doc_id")
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
