@@ -1,4 +1,4 @@
-"""Text columns, staged tables and checked broadcasts shared by the corpus operators."""
+"""Text columns and checked broadcasts shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,17 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellkit.sources.versioned import new_run_dir
+from dwellkit.sources.staging import staged
 
 #: What separates words: every ASCII character but lower-case letters and digits (texts are lower-cased first).
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Makes Spark delete the shuffle files of a query when it ends, rather than when the driver next collects garbage.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-#: The most bytes that a Python worker is sent at once.
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 #: A table is broadcast only if it has been counted and has at most this many (short) rows.
 BROADCAST_ROWS = 200_000
 
@@ -36,28 +30,6 @@ def words(text: Column) -> Column:
     )
 
 
-def staged(df: DataFrame, name: str, codec: str | None = None, batch_bytes: int | None = None) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps then share one computation, and a lost executor costs only its
-    running tasks. The files stay until the work folder is cleaned; the shuffle files
-    behind them are no longer needed and go at once. ``codec`` names another compression
-    than the session's, and ``batch_bytes`` bounds what Python workers are sent at once, for tables of large rows.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    wanted = {FREE_SHUFFLES: "true"} | ({BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        df.write.parquet(path, compression=codec)
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """Whether a count proves that ``df`` has at most ``max_rows`` rows."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -66,3 +38,6 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if a count proves it small; else leave the join to Spark."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+__all__ = ["BROADCAST_ROWS", "WORD_BREAKS", "broadcast_if_small", "is_small", "lower_ascii", "staged", "words"]

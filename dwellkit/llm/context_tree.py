@@ -334,7 +334,7 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     of its words under their counts plus 0.5. Both models learn from the rows where ``training`` holds.
     """
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"))
-    blocks = staged(rows.mapInArrow(text_blocks, BLOCKS), "text-blocks", "zstd")
+    blocks = staged(rows.mapInArrow(text_blocks, BLOCKS), "text-blocks", "zstd", large_rows=True)
     keys = blocks.where(F.col("piece") == KEYS)
     each = keys.select("keys", "trained").mapInArrow(key_counts, "key bigint, trained bigint")
     counts = staged(each.groupBy("key").agg(F.sum("trained").alias("n")), "key-counts")
@@ -369,10 +369,12 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
                         ["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"],
                     )
 
-    # A block's keys come first, then their values in the order of slots, then its texts.
+    # A block's keys come first, then their values in the order of slots, then its texts. There are as many
+    # partitions as blocks, so a task sorts a few blocks however many there are.
+    partitions = max(keys.count(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lines = blocks.drop("trained").unionByName(found, allowMissingColumns=True)
     scores = (
-        lines.repartition("block").sortWithinPartitions("block", "piece", "slot").select("piece", "ids", "texts", "keys", "values")
+        lines.repartition(partitions, "block").sortWithinPartitions("block", "piece", "slot").select("piece", "ids", "texts", "keys", "values")
         .mapInArrow(score, SCORES).withColumn("train_tokens", F.lit(n).cast("long"))
     )
     return staged(scores, "text-scores", batch_bytes=BATCH_BYTES)
