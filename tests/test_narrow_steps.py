@@ -36,3 +36,7 @@ def test_keys_give_back_the_texts_they_were_made_of(spark, base):
     assert {(r.user_id, r.timestamp) for r in compact_event_log(spark, base).collect()} == set(IDS)
     winners = [line for line in store._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max_by" in line]
     assert winners and not any("user_id" in line for line in winners)
+
+
+def test_both_passes_of_pairing_share_one_shuffle(spark, base):
+    assert "ReusedExchange" in _plan(flyer_dwell_report(spark, base))
