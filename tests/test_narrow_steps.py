@@ -40,3 +40,7 @@ def test_keys_give_back_the_texts_they_were_made_of(spark, base):
 
 def test_both_passes_of_pairing_share_one_shuffle(spark, base):
     assert "ReusedExchange" in _plan(flyer_dwell_report(spark, base))
+
+
+def test_late_arrivals_need_no_sort(spark, base):
+    assert "SortAggregate" not in _plan(late_arrival_profile(spark, base))
