@@ -44,3 +44,10 @@ def test_both_passes_of_pairing_share_one_shuffle(spark, base):
 
 def test_late_arrivals_need_no_sort(spark, base):
     assert "SortAggregate" not in _plan(late_arrival_profile(spark, base))
+
+
+def test_histories_are_joined_without_a_sort(spark):
+    sink = IncrementalRefresh(spark, tempfile.mkdtemp(prefix="narrow-steps-"))
+    log = spark.createDataFrame(ROWS, EVENT_LOG)
+    sink(log, 0)
+    assert "ShuffledHashJoin" in _plan(sink._history(possible_owners(log), list(range(64))))
