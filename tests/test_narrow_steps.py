@@ -51,3 +51,12 @@ def test_histories_are_joined_without_a_sort(spark):
     log = spark.createDataFrame(ROWS, EVENT_LOG)
     sink(log, 0)
     assert "ShuffledHashJoin" in _plan(sink._history(possible_owners(log), list(range(64))))
+
+
+def test_intermediate_rows_are_written_compressed(spark, base):
+    """Checkpoints of plain rows lie in folders named rdd-<number>."""
+    kept = spark.sparkContext.getCheckpointDir()
+    before = [name for name in list_dirs(spark, kept) if name.startswith("rdd-")]
+    app_sessions(spark, base).collect()
+    user_flyer_recommendations(spark, base).collect()
+    assert [name for name in list_dirs(spark, kept) if name.startswith("rdd-")] == before
