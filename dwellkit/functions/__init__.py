@@ -10,7 +10,9 @@ from dwellkit.functions.text import (
     fold_user_id,
     is_flyer_event,
     is_well_formed_user_id,
+    packed_text,
     timestamp_shape,
+    unpacked_text,
 )
 from dwellkit.functions.time import (
     epoch_seconds,
@@ -29,7 +31,9 @@ __all__ = [
     "hours_half_up",
     "is_flyer_event",
     "is_well_formed_user_id",
+    "packed_text",
     "tick_start",
     "timestamp_shape",
+    "unpacked_text",
     "utc_date",
 ]

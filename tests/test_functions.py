@@ -11,8 +11,10 @@ from dwellkit.functions import (
     hours_half_up,
     is_flyer_event,
     is_well_formed_user_id,
+    packed_text,
     tick_start,
     timestamp_shape,
+    unpacked_text,
     utc_date,
 )
 
@@ -152,3 +154,14 @@ def test_folded_user_ids(spark):
     got = [r.f for r in df.select("i", fold_user_id("u").alias("f")).orderBy("i").collect()]
     assert got == [want for _, want in cases]
     assert all(want is None or want == u.strip("\u00a0\u2003\u3000\n").casefold() for u, want in cases)
+
+
+def test_packed_texts_come_back_and_stay_different(spark):
+    """Ids made up for the test: full, short, upper-case and too long ones, also with letters beyond ASCII."""
+    digits = "0123456789abcdef" * 4
+    texts = ["", digits, digits + "_2026é", digits[:63], digits[:63] + "F", digits.upper(), "é" + digits, "\x01" + digits, digits * 2, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", packed_text("text").alias("packed"))
+    got = rows.select("text", "packed", unpacked_text("packed").alias("again")).collect()
+    assert all(r.text == r.again for r in got if r.text is not None)
+    assert len({bytes(r.packed) for r in got if r.packed is not None}) == len(texts) - 1
+    assert len(got[1].packed) == 33

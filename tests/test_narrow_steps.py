@@ -38,6 +38,12 @@ def test_keys_give_back_the_texts_they_were_made_of(spark, base):
     assert winners and not any("user_id" in line for line in winners)
 
 
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    """The plan lists the last step first."""
+    plan = _plan(current_store(spark.createDataFrame(ROWS, EVENT_LOG))).split("Initial Plan")[0]
+    assert plan.rindex("Exchange") > plan.rindex("SortAggregate")
+
+
 def test_both_passes_of_pairing_share_one_shuffle(spark, base):
     assert "ReusedExchange" in _plan(flyer_dwell_report(spark, base))
 
