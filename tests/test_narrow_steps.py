@@ -7,7 +7,7 @@ import pytest
 
 from dwellkit.operators.store import current_store
 from dwellkit.plans.audience import app_sessions, user_flyer_recommendations
-from dwellkit.plans.audits import compact_event_log, late_arrival_profile
+from dwellkit.plans.audits import batch_preview, compact_event_log, late_arrival_profile
 from dwellkit.plans.reports import flyer_dwell_report
 from dwellkit.schemas import EVENT_LOG
 from dwellkit.sources.versioned import list_dirs
@@ -44,6 +44,15 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert plan.rindex("Exchange") > plan.rindex("SortAggregate")
 
 
+def test_batch_preview_shuffles_texts_once(spark, base):
+    plan = batch_preview(spark, base)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [line for line in plan if "Relation" in line]
+    assert len(scans) > 1 and sum("RepartitionByExpression" in line for line in plan) == 1
+    windows = [line for line in plan if "Window [row_number" in line]
+    assert windows and not any("merchant_id" in line for line in windows)
+    assert {(r.payload_id, r.batch_size, r["rank"]) for r in batch_preview(spark, base).collect()} == {(n, 1, 1) for n in range(len(IDS))}
+
+
 def test_both_passes_of_pairing_share_one_shuffle(spark, base):
     assert "ReusedExchange" in _plan(flyer_dwell_report(spark, base))
 
