@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from dwellkit.operators.pairs import neighbour_pairs
 from dwellkit.operators.store import current_store
 from dwellkit.plans.audience import app_sessions, user_flyer_recommendations
 from dwellkit.plans.audits import batch_preview, compact_event_log, late_arrival_profile
@@ -57,6 +58,13 @@ def test_both_passes_of_pairing_share_one_shuffle(spark, base):
     assert "ReusedExchange" in _plan(flyer_dwell_report(spark, base))
 
 
+def test_pairing_shuffles_packed_ids(spark):
+    events = spark.createDataFrame([("u_a", "u", "f", 1), ("u_b", "u", "f", 3)], "key string, user_id string, flyer_id string, t bigint")
+    pairs = neighbour_pairs(events, carry=())
+    assert "unhex" in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.start_key, r.end_key, r.user_id, r.duration) for r in pairs.collect()] == [("u_a", "u_b", "u", 2)]
+
+
 def test_late_arrivals_need_no_sort(spark, base):
     assert "SortAggregate" not in _plan(late_arrival_profile(spark, base))
 
