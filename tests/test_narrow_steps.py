@@ -1,10 +1,13 @@
 """Steps over the whole log move and sort no more than they need."""
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from dwellkit.functions import event_time
 from dwellkit.operators.pairs import neighbour_pairs
 from dwellkit.operators.store import current_store
 from dwellkit.plans.audience import app_sessions, user_flyer_recommendations
@@ -45,6 +48,13 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert plan.rindex("Exchange") > plan.rindex("SortAggregate")
 
 
+def test_times_are_parsed_by_code_short_enough_to_be_compiled(spark, capsys):
+    """Java does not compile generated methods of more than 8000 bytes."""
+    spark.range(3).select(event_time(F.col("id").cast("string"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_batch_preview_shuffles_texts_once(spark, base):
     plan = batch_preview(spark, base)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     scans = [line for line in plan if "Relation" in line]
