@@ -12,7 +12,7 @@ from dwellkit.operators.pairs import neighbour_pairs
 from dwellkit.operators.store import current_store
 from dwellkit.plans.audience import app_sessions, user_flyer_recommendations
 from dwellkit.plans.audits import batch_preview, compact_event_log, late_arrival_profile
-from dwellkit.plans.reports import flyer_dwell_report
+from dwellkit.plans.reports import flyer_dwell_report, flyer_event_ranks
 from dwellkit.schemas import EVENT_LOG
 from dwellkit.sources.versioned import list_dirs
 from dwellkit.streaming.refresh import IncrementalRefresh, possible_owners
@@ -55,6 +55,13 @@ def test_times_are_parsed_by_code_short_enough_to_be_compiled(spark, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_ranks_and_their_offsets_share_one_shuffle(spark, base):
+    ranks = flyer_event_ranks(spark, base)
+    assert "ReusedExchange" in _plan(ranks)
+    found = sorted((r.user_id, r.flyer_id, r.row_number) for r in ranks.where("user_id = 'u'").collect())
+    assert found == [("u", "f0", 1), ("u", "f1", 1), ("u", "f1", 2)]
+
+
 def test_batch_preview_shuffles_texts_once(spark, base):
     plan = batch_preview(spark, base)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     scans = [line for line in plan if "Relation" in line]
